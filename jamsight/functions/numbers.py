@@ -3,21 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jamsight.functions.expr import let
+
 # A finite decimal number as text: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 _NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_INF = float("inf")
 
 
 def is_finite(c: Column) -> Column:
-    """True for a non-null double that is neither NaN nor infinite."""
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
+    """True for a double that is neither null, NaN nor infinite (NaN sorts above infinity)."""
+    return F.coalesce(F.abs(c) < F.lit(_INF), F.lit(False))
 
 
 def finite_or_null(c: Column) -> Column:
     """The double when it is finite, else null."""
-    return F.when(is_finite(c), c)
+    return let(c, lambda x: F.when(is_finite(x), x))
 
 
 def trim_space(c: Column) -> Column:
@@ -26,9 +29,9 @@ def trim_space(c: Column) -> Column:
 
 
 def text_to_double(c: Column, trim: bool = True) -> Column:
-    """Parse text as a finite decimal number; anything else is null."""
-    t = trim_space(c) if trim else c
-    return finite_or_null(F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double")))
+    """Text parsed as a finite decimal number, else null."""
+    return let(trim_space(c) if trim else c,
+               lambda t: finite_or_null(F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))))
 
 
 def variant_to_double(v: Column) -> Column:
@@ -37,8 +40,11 @@ def variant_to_double(v: Column) -> Column:
     Booleans, objects, arrays, null and non-finite values (NaN, Infinity)
     give null.
     """
-    t = F.schema_of_variant(v)
-    is_number = t.isin(*_NUMERIC_VARIANT_TYPES) | t.startswith("DECIMAL")
-    as_number = F.try_variant_get(v, "$", "double")
-    as_text = text_to_double(F.try_variant_get(v, "$", "string"))
-    return F.when(is_number, finite_or_null(as_number)).when(t == "STRING", as_text)
+    def body(s):
+        t = s.getField("t")
+        is_number = t.isin(*_NUMERIC_VARIANT_TYPES) | t.startswith("DECIMAL")
+        return (F.when(is_number, finite_or_null(F.try_variant_get(s.getField("v"), "$", "double")))
+                .when(t == "STRING",
+                      text_to_double(F.try_variant_get(s.getField("v"), "$", "string"))))
+
+    return let(F.struct(F.schema_of_variant(v).alias("t"), v.alias("v")), body)

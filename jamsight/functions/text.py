@@ -12,10 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-@F.pandas_udf("string")
-def _nfc_casefold(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).casefold(),
-                 na_action="ignore")
+def _nfc_casefold_series(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: unicodedata.normalize("NFC", v).casefold(), na_action="ignore")
+
+
+def _nfc_casefold(c: Column) -> Column:
+    return F.pandas_udf(_nfc_casefold_series, "string")(c)
 
 
 def normalized_street(street: Column) -> Column:

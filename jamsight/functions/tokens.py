@@ -23,4 +23,6 @@ def is_missing_text(c: Column) -> Column:
 
 def present_text(c: Column) -> Column:
     """The text itself, or null when it is missing."""
-    return F.when(~is_missing_text(c), c)
+    from jamsight.functions.expr import let
+
+    return let(c, lambda t: F.when(~is_missing_text(t), t))

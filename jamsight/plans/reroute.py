@@ -132,3 +132,13 @@ def run_reroute_job(spark: SparkSession, tables_dir: str, decisions_path: str,
     """Batch rerouting job: decode, decide and write decisions and metrics tables."""
     write_decisions(reroute_window_decisions(spark, tables_dir, model_id), decisions_path)
     reroute_window_metrics(spark, tables_dir).write.mode("overwrite").parquet(metrics_path)
+
+
+def decisions_of_feed(raw: DataFrame, bundle, window: str = DEFAULT_WINDOW,
+                      k: int = DEFAULT_K) -> DataFrame:
+    """Window decisions of a raw feed DataFrame with a loaded model."""
+    from jamsight.operators.messages import decode_messages
+    from jamsight.operators.windows import with_buckets
+
+    totals = totals_of(with_buckets(decode_messages(raw)), window)
+    return window_decisions(totals, bundle, ("bucket",), k)
