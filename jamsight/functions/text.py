@@ -12,12 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _nfc_casefold_series(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: unicodedata.normalize("NFC", v).casefold(), na_action="ignore")
+def _nfc_casefold(c: Column) -> Column:
+    # Defined inside the factory so that it is shipped to Python workers by
+    # value and workers need not import this package.
+    normalize = unicodedata.normalize
 
+    def fold(s: pd.Series) -> pd.Series:
+        return s.map(lambda v: normalize("NFC", v).casefold(), na_action="ignore")
 
-def _nfc_casefold(c: Column) -> Column:
-    return F.pandas_udf(_nfc_casefold_series, "string")(c)
+    return F.pandas_udf(fold, "string")(c)
 
 
 def normalized_street(street: Column) -> Column:

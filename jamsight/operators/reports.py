@@ -18,8 +18,9 @@ def project_reports(reports: DataFrame) -> DataFrame:
     return reports.select("report_id", *[F.col(src).alias(dst) for dst, src in EVENT_FIELDS.items()])
 
 
-def has_street(c=F.col("street")):
-    return ~is_missing_text(c)
+def has_street(c=None):
+    """True when the street (default column ``street``) is present."""
+    return ~is_missing_text(F.col("street") if c is None else c)
 
 
 def complete_reports(reports: DataFrame) -> DataFrame:

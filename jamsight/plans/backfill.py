@@ -12,6 +12,7 @@ from jamsight.plans import training
 from jamsight.plans.reroute import LIVE_MODEL_ID, feed_totals, write_decisions
 from jamsight.session import fresh_path
 from jamsight.sources import tables
+from jamsight.plans import sqlparts as sp
 
 
 def history_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +50,16 @@ def train_then_reroute(spark: SparkSession, tables_dir: str, model_path: str | N
     training.run_train_job(spark, tables_dir, path, model_id=1)
     bundle = load_model(spark.read.parquet(path), 1)
     return window_decisions(feed_totals(spark, tables_dir), bundle, load_formula="sum")
+
+
+# Reference SQL (DuckDB) of the backfill.
+HISTORY_DECISIONS_SQL = ("WITH hist AS (SELECT DISTINCT ON (report_id) * FROM congestion_reports),"
+                         + f"""
+hist_events AS (
+    SELECT start_time AS ts, street, severity, start_lat AS lat, start_lng AS lng,
+           {sp.cells('start_lat', 'start_lng')}
+    FROM hist WHERE {sp.street_ok()} AND isfinite(severity) AND isfinite(start_lat)
+                AND isfinite(start_lng)
+),""" + sp.bucket_ctes("hist_events", "hist_b") + ","
+                         + sp.decisions_ctes("hist_b", 86400, "bucket", 101) + """
+SELECT window_start, bucket, street, load, load_z, level, alternatives FROM decisions""")

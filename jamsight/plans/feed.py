@@ -8,6 +8,7 @@ from jamsight.functions.spatial import DEFAULT_BUCKETS, DEFAULT_GRID, cell_bucke
 from jamsight.operators import messages as msg
 from jamsight.operators.windows import with_buckets, with_cells
 from jamsight.sources import tables
+from jamsight.plans import sqlparts as sp
 
 
 def feed_events(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
@@ -98,3 +99,53 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.sum((F.col("_late") & (F.col("_lag") > 10)).cast("long")).alias("late_over_10s"),
                  F.sum((F.col("_late") & (F.col("_lag") > 3600)).cast("long"))
                  .alias("late_over_1h")))
+
+
+# Reference SQL (DuckDB) of the feed queries.
+DECODED_EVENTS_SQL = "WITH " + sp.FEED_EVENTS_CTE + "\nSELECT * FROM feed_events"
+
+EVENT_CELLS_SQL = ("WITH " + sp.FEED_EVENTS_CTE
+                   + f"\nSELECT kafka_partition, kafka_offset, {sp.cells()} FROM feed_events")
+
+CELL_BUCKETS_SQL = ("WITH " + sp.FEED_BUCKETED_CTE
+                    + "\nSELECT cell_x, cell_y, any_value(bucket) AS bucket, count(*) AS events "
+                      "FROM feed_b GROUP BY cell_x, cell_y")
+
+LATE_MESSAGES_SQL = """
+WITH r AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM traffic_messages),
+l AS (
+    SELECT kafka_partition,
+           (epoch_us(max(broker_ts) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us(broker_ts)) / 1e6
+               AS lag
+    FROM r
+)
+SELECT kafka_partition, count(*) AS records, count(*) FILTER (WHERE lag > 0) AS late,
+       coalesce(max(lag) FILTER (WHERE lag > 0), 0.0) AS max_lag_seconds,
+       count(*) FILTER (WHERE lag > 10) AS late_over_10s,
+       count(*) FILTER (WHERE lag > 3600) AS late_over_1h
+FROM l GROUP BY kafka_partition"""
+
+_REDELIVERED = """
+r AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM traffic_messages),
+redelivered AS (
+    SELECT DISTINCT a.kafka_partition, a.kafka_offset FROM r a JOIN r b
+      ON a.kafka_partition = b.kafka_partition AND a.value = b.value
+     AND b.kafka_offset < a.kafka_offset
+     AND abs(epoch_us(a.broker_ts) - epoch_us(b.broker_ts)) <= 60000000
+)"""
+
+REDELIVERIES_REMOVED_SQL = f"""
+WITH {_REDELIVERED}
+SELECT topic, kafka_partition, kafka_offset, broker_ts, value FROM r
+WHERE (kafka_partition, kafka_offset) NOT IN (SELECT (kafka_partition, kafka_offset) FROM redelivered)"""
+
+PARTITION_AUDIT_SQL = f"""
+WITH {_REDELIVERED},
+c AS (SELECT kafka_partition, count(*) AS rows, count(DISTINCT kafka_offset) AS records,
+             min(kafka_offset) AS min_offset, max(kafka_offset) AS max_offset
+      FROM traffic_messages GROUP BY kafka_partition),
+d AS (SELECT kafka_partition, count(*) AS redelivered FROM redelivered GROUP BY kafka_partition)
+SELECT kafka_partition, rows, records, rows - records AS stored_twice, min_offset, max_offset,
+       max_offset - min_offset + 1 - records AS missing, coalesce(redelivered, 0) AS redelivered
+FROM c LEFT JOIN d USING (kafka_partition)"""

@@ -14,6 +14,7 @@ from jamsight.functions.timeparts import utc_date, utc_month, utc_year, wall_clo
 from jamsight.functions.tokens import is_missing_text
 from jamsight.operators import reports as rep
 from jamsight.sources import tables
+from jamsight.plans.sqlparts import not_nan as _nn, street_ok as _ok
 
 
 def _history(spark, tables_dir, *cols) -> DataFrame:
@@ -159,3 +160,90 @@ def street_yearly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         "street", F.col("year").cast("int"), "reports", "avg_severity", "load", "load_change")
 
 
+
+
+# Reference SQL (DuckDB) of the history queries.
+
+_DISTINCT_REPORTS = "(SELECT DISTINCT ON (report_id) * FROM congestion_reports)"
+
+PROJECTED_REPORTS_SQL = """
+SELECT report_id, street, severity, start_lat AS lat, start_lng AS lng, visibility_mi AS visibility
+FROM congestion_reports"""
+
+COMPLETE_REPORTS_SQL = f"""
+SELECT report_id, street, severity, start_lat AS lat, start_lng AS lng, visibility_mi AS visibility
+FROM congestion_reports
+WHERE {_ok()} AND {_nn('severity')} AND {_nn('start_lat')} AND {_nn('start_lng')}
+      AND {_nn('visibility_mi')}"""
+
+TRAINING_ROWS_SQL = f"""
+SELECT report_id, street, severity FROM congestion_reports WHERE {_ok()} AND {_nn('severity')}"""
+
+DEDUPED_REPORTS_SQL = """
+SELECT report_id, any_value(severity) AS severity, any_value(start_time) AS start_time,
+       any_value(end_time) AS end_time, any_value(start_lat) AS start_lat,
+       any_value(start_lng) AS start_lng, any_value(street) AS street, any_value(city) AS city,
+       any_value(state) AS state, any_value(visibility_mi) AS visibility_mi,
+       any_value(description) AS description, count(*) AS copies
+FROM congestion_reports GROUP BY report_id"""
+
+TOP_STREETS_PER_DAY_SQL = f"""
+WITH daily AS (
+    SELECT (start_time AT TIME ZONE 'UTC')::DATE AS day, street,
+           sum(severity) AS severity_sum, count(*) AS reports
+    FROM {_DISTINCT_REPORTS} r WHERE {_ok()} AND {_nn('severity')}
+    GROUP BY ALL
+)
+SELECT day, rank::INTEGER AS rank, street, severity_sum, reports FROM (
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY severity_sum DESC, reports DESC,
+                                 street) AS rank
+    FROM daily) WHERE rank <= 10"""
+
+MONTHLY_SEVERITY_SQL = f"""
+SELECT state, date_trunc('month', (start_time AT TIME ZONE 'UTC'))::DATE AS month,
+       count(*) AS reports, count(*) FILTER (WHERE {_nn('severity')}) AS rated,
+       avg(severity) FILTER (WHERE {_nn('severity')}) AS avg_severity,
+       CASE WHEN count(*) FILTER (WHERE {_nn('severity')}) > 0 THEN
+           (count(*) FILTER (WHERE {_nn('severity')} AND severity >= 3))::DOUBLE
+           / count(*) FILTER (WHERE {_nn('severity')}) END AS severe_share
+FROM {_DISTINCT_REPORTS} r WHERE state IS NOT NULL GROUP BY ALL"""
+
+DELAY_BY_LOCAL_HOUR_SQL = f"""
+SELECT isodow(timezone(local_time_zone, start_time))::INTEGER AS weekday,
+       hour(timezone(local_time_zone, start_time))::INTEGER AS hour,
+       count(*) AS reports, avg(delay_freeflow_mins) AS avg_delay_mins,
+       max(delay_freeflow_mins) AS max_delay_mins
+FROM {_DISTINCT_REPORTS} r
+WHERE local_time_zone IS NOT NULL AND delay_freeflow_mins IS NOT NULL GROUP BY ALL"""
+
+WEATHER_SEVERITY_SQL = f"""
+SELECT weather_conditions, count(*) AS reports,
+       avg(severity) FILTER (WHERE {_nn('severity')}) AS avg_severity,
+       avg(visibility_mi) AS avg_visibility_mi,
+       count(*) FILTER (WHERE visibility_mi < 1) AS low_visibility
+FROM {_DISTINCT_REPORTS} r GROUP BY ALL"""
+
+DURATION_BY_STATE_SQL = f"""
+SELECT state, count(*) AS reports, count(*) FILTER (WHERE end_time IS NULL) AS no_end,
+       count(*) FILTER (WHERE end_time < start_time) AS bad_end,
+       count(*) FILTER (WHERE end_time >= start_time) AS timed,
+       avg((epoch_us(end_time) - epoch_us(start_time)) / 60000000.0)
+           FILTER (WHERE end_time >= start_time) AS avg_minutes,
+       max((epoch_us(end_time) - epoch_us(start_time)) / 60000000.0)
+           FILTER (WHERE end_time >= start_time) AS max_minutes
+FROM {_DISTINCT_REPORTS} r WHERE state IS NOT NULL GROUP BY ALL"""
+
+NAMESAKE_STREETS_SQL = f"""
+SELECT street, count(DISTINCT city) AS cities, count(DISTINCT state) AS states, count(*) AS reports
+FROM {_DISTINCT_REPORTS} r WHERE {_ok()} AND city IS NOT NULL
+GROUP BY street HAVING count(DISTINCT city) >= 2"""
+
+STREET_YEARLY_TREND_SQL = f"""
+WITH y AS (
+    SELECT street, year(start_time AT TIME ZONE 'UTC')::INTEGER AS year, count(*) AS reports,
+           avg(severity) AS avg_severity, avg(severity) ^ 2 * ln(1 + count(*)) AS load
+    FROM {_DISTINCT_REPORTS} r WHERE {_ok()} AND {_nn('severity')} GROUP BY ALL
+)
+SELECT street, year, reports, avg_severity, load,
+       CASE WHEN lag(year) OVER w = year - 1 THEN load - lag(load) OVER w END AS load_change
+FROM y WINDOW w AS (PARTITION BY street ORDER BY year)"""

@@ -14,6 +14,7 @@ from jamsight.operators.scoring import load_model
 from jamsight.operators.windows import DEFAULT_WINDOW, window_street_totals as totals_of
 from jamsight.plans.feed import bucketed_events
 from jamsight.sources import tables
+from jamsight.plans import sqlparts as sp
 
 LIVE_MODEL_ID = 101
 LOG_WEIGHTED_MODEL_ID = 103
@@ -142,3 +143,59 @@ def decisions_of_feed(raw: DataFrame, bundle, window: str = DEFAULT_WINDOW,
 
     totals = totals_of(with_buckets(decode_messages(raw)), window)
     return window_decisions(totals, bundle, ("bucket",), k)
+
+
+# Reference SQL (DuckDB) of the rerouting queries.
+_BUCKETED = "WITH " + sp.FEED_BUCKETED_CTE
+
+WINDOW_TOTALS_SQL = _BUCKETED + f"""
+SELECT struct_pack(start := {sp.window_start('ts', 10)},
+                   "end" := {sp.window_start('ts', 10)} + INTERVAL 10 SECOND) AS "window",
+       bucket, street, sum(severity) AS severity_sum, count(*) AS event_count,
+       min(ts) AS first_seen
+FROM feed_b GROUP BY ALL"""
+
+STREET_RANKS_SQL = _BUCKETED + f""",
+t AS (SELECT {sp.window_start('ts', 10)} AS window_start, bucket, street, sum(severity) AS load,
+             min(ts) AS first_seen FROM feed_b GROUP BY ALL)
+SELECT window_start, bucket, street, load, first_seen,
+       row_number() OVER (PARTITION BY window_start, bucket ORDER BY load, first_seen, street)::INTEGER
+           AS rank,
+       (count(*) OVER (PARTITION BY window_start, bucket))::INTEGER AS streets
+FROM t"""
+
+WINDOW_DECISIONS_SQL = (_BUCKETED + "," + sp.decisions_ctes("feed_b", 10, "bucket", 101)
+                        + "\nSELECT * FROM decisions")
+
+WINDOW_METRICS_SQL = _BUCKETED + f"""
+SELECT {sp.window_start('ts', 10)} AS window_start,
+       {sp.window_start('ts', 10)} + INTERVAL 10 SECOND AS window_end, bucket,
+       count(*) AS events, count(DISTINCT street) AS unique_roads, count(*) / 10.0 AS throughput
+FROM feed_b GROUP BY ALL"""
+
+HIGH_ALTERNATIVES_SQL = (_BUCKETED + "," + sp.decisions_ctes("feed_b", 10, "bucket", 101) + """
+SELECT window_start, bucket, street, load, alternatives, len(alternatives)::INTEGER AS count
+FROM decisions WHERE level = 'HIGH'""")
+
+CELL_DECISIONS_SQL = ("WITH " + sp.FEED_EVENTS_CTE
+                      + f",\nfeed_c AS (SELECT *, {sp.cells()} FROM feed_events),"
+                      + sp.decisions_ctes("feed_c", 10, "cell_x, cell_y", 101)
+                      + "\nSELECT * FROM decisions")
+
+LOG_WEIGHTED_DECISIONS_SQL = (
+    _BUCKETED + "," + sp.decisions_ctes("feed_b", 10, "bucket", 103,
+                                        load="avg(severity) ^ 2 * ln(1 + count(*))")
+    + "\nSELECT * FROM decisions")
+
+HOURLY_LEVEL_COUNTS_SQL = (_BUCKETED + "," + sp.decisions_ctes("feed_b", 10, "bucket", 101) + """,
+h AS (SELECT to_timestamp(floor(epoch(window_start) / 3600) * 3600) AS hour_start, * FROM decisions)
+SELECT hour_start, bucket, level, count(*) AS decisions, count(DISTINCT street) AS streets,
+       count(*) / sum(count(*)) OVER (PARTITION BY hour_start, bucket) AS share
+FROM h GROUP BY hour_start, bucket, level""")
+
+HIGH_STREAKS_SQL = (_BUCKETED + "," + sp.decisions_ctes("feed_b", 10, "bucket", 101) + """,
+hi AS (SELECT *, epoch(window_start)::BIGINT // 10 AS idx FROM decisions WHERE level = 'HIGH'),
+g AS (SELECT *, idx - row_number() OVER (PARTITION BY bucket, street ORDER BY idx) AS run FROM hi)
+SELECT bucket, street, min(window_start) AS streak_start, max(window_end) AS streak_end,
+       count(*)::INTEGER AS windows, sum(load) AS load_total
+FROM g GROUP BY bucket, street, run HAVING count(*) >= 3""")

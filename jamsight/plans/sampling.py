@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jamsight.functions.sampling import in_fraction, sample_hash
 from jamsight.operators import reports as rep
 from jamsight.sources import tables
+from jamsight.plans.sqlparts import not_nan, street_ok
 
 SEED = 42
 FRACTION = 0.1
@@ -75,3 +76,21 @@ def union_training_samples(spark: SparkSession, tables_dir: str, n: int = SAMPLE
     sampled = both.filter(in_fraction(F.col("_h"), fraction))
     return sampled.orderBy("_h", "source", "id").limit(n).select("source", "id", "street",
                                                                  "severity")
+
+
+# Reference SQL (DuckDB) of the samples.
+_ROWS = f"""
+SELECT report_id, street, severity,
+       ('0x' || substr(md5('42:' || report_id::VARCHAR), 1, 8))::UBIGINT AS h
+FROM congestion_reports WHERE {street_ok()} AND {not_nan('severity')}"""
+
+FRACTION_SAMPLE_SQL = f"""
+SELECT report_id, street, severity FROM ({_ROWS}) WHERE h < 0.1 * 4294967296"""
+
+HISTORY_HEAD_SQL = f"""
+WITH r AS ({_ROWS}),
+ids AS (SELECT DISTINCT report_id FROM r ORDER BY report_id LIMIT 50000)
+SELECT report_id, street, severity FROM r WHERE report_id IN (SELECT report_id FROM ids)"""
+
+EXACT_SAMPLE_SQL = f"""
+SELECT report_id, street, severity FROM ({_ROWS}) ORDER BY h, report_id LIMIT 50000"""

@@ -14,6 +14,7 @@ from jamsight.operators.grouped_kmeans import grouped_lloyd, grouped_seeds
 from jamsight.operators.scoring import (LEVELS, ModelBundle, ModelError, UNKNOWN, Cluster,
                                         apply_model, load_model)
 from jamsight.sources import tables
+from jamsight.plans.sqlparts import not_nan as _nn, street_ok as _ok
 
 SCORING_MODEL_ID = 103
 MODEL_SCHEMA = ("cluster int, centroid double, level string, mean double, scale double, "
@@ -208,3 +209,67 @@ def load_model_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(F.col("has_scaler"), F.col("_mean")).alias("mean"),
                     F.when(F.col("has_scaler"), F.col("_scale")).alias("scale"),
                     "load_formula", "trained_at", levels.alias("levels")))
+
+
+# Reference SQL (DuckDB) of the profile, scaling and model queries.
+
+_PROFILE = f"""
+SELECT street, avg(severity) AS avg_severity, count(*) AS report_count,
+       avg(severity) ^ 2 * ln(1 + count(*)) AS load
+FROM congestion_reports WHERE {_ok()} AND {_nn('severity')} GROUP BY street"""
+
+STREET_PROFILE_SQL = _PROFILE
+
+LOAD_SCALER_SQL = f"""
+SELECT count(*) AS streets, avg(load) AS mean,
+       CASE WHEN coalesce(stddev_pop(load), 0) = 0 THEN 1.0 ELSE stddev_pop(load) END AS scale
+FROM ({_PROFILE})"""
+
+_MODEL_103_LOADS = f"""
+WITH m AS (SELECT DISTINCT ON (model_id, cluster) * FROM congestion_models WHERE model_id = 103),
+     p AS ({_PROFILE}),
+     s AS (SELECT street, sum(severity) AS load FROM congestion_reports
+           WHERE {_ok()} AND {_nn('severity')} GROUP BY street),
+     f AS (SELECT any_value(load_formula) AS formula, any_value(scaler_mean) AS mean,
+                  any_value(scaler_scale) AS scale FROM m),
+     l AS (SELECT p.street, CASE WHEN f.formula = 'sum' THEN s.load ELSE p.load END AS load,
+                  f.mean, f.scale
+           FROM p JOIN s USING (street), f),
+     z AS (SELECT street, load, CASE WHEN mean IS NULL THEN load ELSE (load - mean) / scale END
+                  AS load_z FROM l)"""
+
+SCALED_STREET_LOADS_SQL = _MODEL_103_LOADS + "\nSELECT street, load, load_z FROM z"
+
+CLASSIFIED_STREETS_SQL = _MODEL_103_LOADS + """
+SELECT street, load, load_z, cluster, coalesce(level, 'UNKNOWN') AS level FROM (
+    SELECT z.*, m.cluster, m.level FROM z, m
+    QUALIFY row_number() OVER (PARTITION BY z.street ORDER BY abs(z.load_z - m.centroid),
+                                m.cluster) = 1)"""
+
+CLUSTER_LABELS_SQL = """
+WITH m AS (SELECT DISTINCT ON (model_id, cluster) * FROM congestion_models),
+r AS (SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY centroid, cluster) AS rank
+      FROM m)
+SELECT model_id, cluster, centroid, rank::INTEGER AS rank,
+       CASE rank WHEN 1 THEN 'LOW' WHEN 2 THEN 'MEDIUM' WHEN 3 THEN 'HIGH' END AS derived_level,
+       level AS stored_level,
+       coalesce(level = CASE rank WHEN 1 THEN 'LOW' WHEN 2 THEN 'MEDIUM' WHEN 3 THEN 'HIGH' END,
+                false) AS agrees
+FROM r"""
+
+MODEL_BUNDLES_SQL = """
+WITH m AS (SELECT DISTINCT ON (model_id, cluster) * FROM congestion_models),
+first_levels AS (
+    SELECT model_id, level, min(centroid) AS c FROM m WHERE level IS NOT NULL GROUP BY ALL
+),
+levels AS (SELECT model_id, list(level ORDER BY c, level) AS levels FROM first_levels GROUP BY ALL)
+SELECT model_id, count(*)::INTEGER AS clusters,
+       count(*) FILTER (WHERE level IS NULL)::INTEGER AS unlabeled,
+       bool_and(scaler_mean IS NOT NULL AND scaler_scale IS NOT NULL) AS has_scaler,
+       CASE WHEN bool_and(scaler_mean IS NOT NULL AND scaler_scale IS NOT NULL)
+            THEN min(scaler_mean) END AS mean,
+       CASE WHEN bool_and(scaler_mean IS NOT NULL AND scaler_scale IS NOT NULL)
+            THEN min(scaler_scale) END AS scale,
+       min(load_formula) AS load_formula, max(trained_at) AS trained_at,
+       coalesce(any_value(levels.levels), []) AS levels
+FROM m LEFT JOIN levels USING (model_id) GROUP BY model_id"""
