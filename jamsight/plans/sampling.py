@@ -2,9 +2,10 @@
 
 Sampling keys are hashes of the report id (see ``functions.sampling``), so a
 sample is the same on every run and cluster size, and copies of a report are
-kept or dropped together.  Exact-size samples use ``orderBy(...).limit(n)``,
-which Spark plans as a per-partition top-n followed by a merge of n rows per
-task; n is the feature here, a fixed training-set size.
+kept or dropped together.  Exact-size samples keep the n rows with the smallest
+keys (see ``order_stats.first_rows``): a per-task top-n for moderate n, an
+exact key cutoff beyond that; n is the feature here, a fixed training-set
+size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jamsight.functions.sampling import in_fraction, sample_hash
 from jamsight.operators import reports as rep
+from jamsight.operators.order_stats import first_rows, values_at_positions
 from jamsight.sources import tables
 from jamsight.plans.sqlparts import not_nan, street_ok
 
@@ -43,10 +45,11 @@ def limit_history(spark: SparkSession, tables_dir: str, n: int = SAMPLE_SIZE) ->
     plain filter (pushed into the scan), so no join is needed.
     """
     rows = _rows(spark, tables_dir)
-    ids = rows.select("report_id").distinct().orderBy("report_id").limit(n)
-    cutoff = ids.agg(F.max("report_id")).first()[0]
-    if cutoff is None:
+    ids = rows.select("report_id").distinct()
+    total = ids.count()
+    if total <= n:
         return rows
+    cutoff = values_at_positions(ids, "report_id", [n], total)[n]
     return rows.filter(F.col("report_id") <= F.lit(cutoff))
 
 
@@ -55,7 +58,7 @@ def sample_exact_reports(spark: SparkSession, tables_dir: str, n: int = SAMPLE_S
     """Exactly min(n, rows) training rows with the smallest sampling keys."""
     rows = _rows(spark, tables_dir).withColumn(
         "_h", sample_hash(F.col("report_id").cast("string"), seed))
-    return rows.orderBy("_h", "report_id").limit(n).select("report_id", "street", "severity")
+    return first_rows(rows, "_h", ["report_id"], n).select("report_id", "street", "severity")
 
 
 def union_training_samples(spark: SparkSession, tables_dir: str, n: int = SAMPLE_SIZE,
@@ -74,7 +77,7 @@ def union_training_samples(spark: SparkSession, tables_dir: str, n: int = SAMPLE
                  "severity"))
     both = a.unionByName(b).withColumn("_h", sample_hash(F.col("id"), seed))
     sampled = both.filter(in_fraction(F.col("_h"), fraction))
-    return sampled.orderBy("_h", "source", "id").limit(n).select("source", "id", "street",
+    return first_rows(sampled, "_h", ["source", "id"], n).select("source", "id", "street",
                                                                  "severity")
 
 

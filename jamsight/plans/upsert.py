@@ -28,9 +28,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def merge_decisions(spark: SparkSession, new: DataFrame, table_path: str) -> None:
     """Upsert ``new`` decisions into the table at ``table_path`` by key."""
-    new = new.withColumn(PARTITION, utc_date(F.col("window_start")))
+    new = new.select(*COLUMNS).withColumn(PARTITION, utc_date(F.col("window_start")))
     if _exists(spark, table_path):
-        old = spark.read.parquet(table_path)
+        old = spark.read.parquet(table_path).select(*COLUMNS, PARTITION)
         touched = new.select(PARTITION).distinct()
         kept = (old.join(touched, PARTITION, "left_semi")
                 .join(new.select(*KEY), KEY, "left_anti"))
@@ -45,6 +45,11 @@ def merge_decisions(spark: SparkSession, new: DataFrame, table_path: str) -> Non
      .partitionBy(PARTITION).parquet(table_path))
 
 
+COLUMNS = ["window_start", "window_end", "bucket", "street", "load", "load_z", "level",
+           "alternatives"]
+
+
 def read_decisions(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop(PARTITION)
+    """The current decision table, one row per key."""
+    return spark.read.parquet(table_path).select(*COLUMNS)
 
