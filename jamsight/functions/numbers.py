@@ -38,13 +38,14 @@ def variant_to_double(v: Column) -> Column:
     """A JSON number, or a string holding a decimal number, as a finite double.
 
     Booleans, objects, arrays, null and non-finite values (NaN, Infinity)
-    give null.
+    give null.  Written without lambdas so that it stays in generated code;
+    its repeated parts are shallow and are computed once per row by
+    common-subexpression elimination.
     """
-    def body(s):
-        t = s.getField("t")
-        is_number = t.isin(*_NUMERIC_VARIANT_TYPES) | t.startswith("DECIMAL")
-        return (F.when(is_number, finite_or_null(F.try_variant_get(s.getField("v"), "$", "double")))
-                .when(t == "STRING",
-                      text_to_double(F.try_variant_get(s.getField("v"), "$", "string"))))
-
-    return let(F.struct(F.schema_of_variant(v).alias("t"), v.alias("v")), body)
+    t = F.schema_of_variant(v)
+    is_number = t.isin(*_NUMERIC_VARIANT_TYPES) | t.startswith("DECIMAL")
+    num = F.try_variant_get(v, "$", "double")
+    text = trim_space(F.try_variant_get(v, "$", "string"))
+    parsed = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return (F.when(is_number & is_finite(num), num)
+            .when((t == "STRING") & is_finite(parsed), parsed))

@@ -15,7 +15,6 @@ reads ``NaN``/``Infinity`` literals as numbers, to be rejected as non-finite.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamsight.functions.expr import let
 from jamsight.functions.numbers import variant_to_double
 
 _CORRUPT = "_corrupt_record"
@@ -29,40 +28,28 @@ EVENT_COLUMNS = ["kafka_partition", "kafka_offset", "ts", "street", "severity",
 REASONS = ("not_json", "bad_street", "bad_number")
 
 
-def _parse_body(j):
-    """Struct of typed fields and reason for one parsed message ``j``."""
-    def decide(p):
-        reason = (F.when(j.isNull() | j.getField(_CORRUPT).isNotNull(), F.lit("not_json"))
-                  .when(F.coalesce(p.getField("street_type"), F.lit("")) != "STRING",
-                        F.lit("bad_street"))
-                  .when(p.getField("severity").isNull() | p.getField("lat").isNull()
-                        | p.getField("lng").isNull(), F.lit("bad_number")))
-        return F.struct(*[p.getField(f).alias(f) for f in _TYPED], reason.alias("reason"))
-
-    fields = F.struct(
-        F.schema_of_variant(j.getField("Street")).alias("street_type"),
-        F.try_variant_get(j.getField("Street"), "$", "string").alias("street"),
-        variant_to_double(j.getField("Severity")).alias("severity"),
-        variant_to_double(j.getField("Start_Lat")).alias("lat"),
-        variant_to_double(j.getField("Start_Lng")).alias("lng"),
-        variant_to_double(j.getField("Visibility")).alias("visibility"))
-    return let(fields, decide)
-
-
 _TYPED = ("street", "severity", "lat", "lng", "visibility")
 
 
 def parse_messages(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Add typed event fields and a ``reason`` (null for a valid record).
 
-    The whole parse is one expression per row: the JSON text is parsed once
-    and every field is derived from that single result.
+    The JSON text is parsed once into ``_j``; the typed fields are derived
+    from it in one projection, and the reason from those fields in the next.
     """
-    parsed = raw.withColumn("_p", let(F.from_json(F.col(value_col), _SCHEMA, _OPTIONS),
-                                      _parse_body))
-    for f in (*_TYPED, "reason"):
-        parsed = parsed.withColumn(f, F.col("_p").getField(f))
-    return parsed.drop("_p")
+    j = F.col("_j")
+    parsed = (raw.withColumn("_j", F.from_json(F.col(value_col), _SCHEMA, _OPTIONS))
+              .withColumn("_street_type", F.schema_of_variant(j.getField("Street")))
+              .withColumn("street", F.try_variant_get(j.getField("Street"), "$", "string"))
+              .withColumn("severity", variant_to_double(j.getField("Severity")))
+              .withColumn("lat", variant_to_double(j.getField("Start_Lat")))
+              .withColumn("lng", variant_to_double(j.getField("Start_Lng")))
+              .withColumn("visibility", variant_to_double(j.getField("Visibility"))))
+    reason = (F.when(j.isNull() | j.getField(_CORRUPT).isNotNull(), F.lit("not_json"))
+              .when(F.coalesce(F.col("_street_type"), F.lit("")) != "STRING", F.lit("bad_street"))
+              .when(F.col("severity").isNull() | F.col("lat").isNull() | F.col("lng").isNull(),
+                    F.lit("bad_number")))
+    return parsed.withColumn("reason", reason).drop("_j", "_street_type")
 
 
 def _fail_on_bad(reason: Column, key: Column) -> Column:

@@ -12,7 +12,8 @@ Plan shape:
   each map task before the shuffle, so a group with very many streets costs
   O(k) shuffled rows per task;
 * the k + 1 candidates become one small array per group, joined back to the
-  HIGH rows only; LOW and MEDIUM rows never take part in that join;
+  decisions of the group (usually as a broadcast, the table being one short
+  row per group);
 * k + 1 candidates are enough, because dropping the street itself from the
   k + 1 lowest always leaves the k lowest others.
 """
@@ -49,26 +50,31 @@ def lowest_candidates(scored: DataFrame, keys, k: int = DEFAULT_K) -> DataFrame:
 
 
 def attach_alternatives(scored: DataFrame, keys, k: int = DEFAULT_K) -> DataFrame:
-    """Add ``alternatives``: k detours for HIGH rows, NULL for other levels."""
+    """Add ``alternatives``: k detours for HIGH rows, NULL for other levels.
+
+    Every row is matched with its group's candidate array in one left join;
+    the candidate table has one small row per group, so Spark broadcasts it
+    when its measured size allows and otherwise joins by group (skewed
+    groups are split by adaptive execution).  Both sides come from the same
+    projection of the totals, so the totals are computed once.
+    """
     cands = lowest_candidates(scored, keys, k)
-    is_high = F.col("level") == F.lit("HIGH")
-    high = (scored.filter(is_high).join(cands, list(keys), "left")
-            .withColumn("alternatives", F.slice(
-                F.filter(F.transform(F.col("_cands"), lambda c: c.getField("street")),
-                         lambda s: s != F.col("street")), 1, k))
-            .withColumn("alternatives", F.coalesce(F.col("alternatives"),
-                                                   F.array().cast("array<string>")))
+    detours = F.slice(F.filter(F.transform(F.col("_cands"), lambda c: c.getField("street")),
+                               lambda s: s != F.col("street")), 1, k)
+    return (scored.join(cands, list(keys), "left")
+            .withColumn("alternatives",
+                        F.when(F.col("level") == F.lit("HIGH"),
+                               F.coalesce(detours, F.array().cast("array<string>"))))
             .drop("_cands"))
-    rest = (scored.filter(~is_high | F.col("level").isNull())
-            .withColumn("alternatives", F.lit(None).cast("array<string>")))
-    return high.unionByName(rest)
 
 
 def window_decisions(totals: DataFrame, bundle: ModelBundle, group_cols=("bucket",),
                      k: int = DEFAULT_K, load_formula: str | None = None) -> DataFrame:
     """One decision row per window, group and street."""
     keys = ["window_start", *group_cols]
-    scored = scored_totals(totals, bundle, group_cols, load_formula)
+    scored = scored_totals(totals, bundle, group_cols, load_formula).select(
+        "window_start", "window_end", *group_cols, "street", "load", "first_seen", "load_z",
+        "level")
     decided = attach_alternatives(scored, keys, k)
     return decided.select("window_start", "window_end", *group_cols, "street", "load", "load_z",
                           "level", "alternatives")
