@@ -63,3 +63,33 @@ hist_events AS (
 ),""" + sp.bucket_ctes("hist_events", "hist_b") + ","
                          + sp.decisions_ctes("hist_b", 86400, "bucket", 101) + """
 SELECT window_start, bucket, street, load, load_z, level, alternatives FROM decisions""")
+
+
+def bucket_skew_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of history events per spatial bucket and UTC day.
+
+    The live job's keyed parallelism is capped by its busiest bucket; this
+    shows how uneven the buckets are day by day over the whole history.
+    """
+    from pyspark.sql import Window
+    from jamsight.functions.timeparts import utc_date
+
+    ev = with_buckets(history_events(spark, tables_dir))
+    g = ev.groupBy(utc_date(F.col("ts")).alias("day"), "bucket").agg(
+        F.count(F.lit(1)).alias("events"))
+    day = Window.partitionBy("day")
+    return (g.withColumn("share", F.col("events") / F.sum("events").over(day))
+            .withColumn("max_share", F.max("share").over(day)))
+
+
+BUCKET_SKEW_BY_DAY_SQL = ("WITH hist AS (SELECT DISTINCT ON (report_id) * FROM congestion_reports),"
+                          + f"""
+hist_events AS (
+    SELECT start_time AS ts, {sp.cells('start_lat', 'start_lng')}
+    FROM hist WHERE {sp.street_ok()} AND isfinite(severity) AND isfinite(start_lat)
+                AND isfinite(start_lng)
+),""" + sp.bucket_ctes("hist_events", "hist_b") + """,
+g AS (SELECT (ts AT TIME ZONE 'UTC')::DATE AS day, bucket, count(*) AS events
+      FROM hist_b GROUP BY ALL),
+s AS (SELECT day, bucket, events, events / sum(events) OVER (PARTITION BY day) AS share FROM g)
+SELECT day, bucket, events, share, max(share) OVER (PARTITION BY day) AS max_share FROM s""")

@@ -75,22 +75,45 @@ def partition_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce(F.col("redelivered"), F.lit(0)).cast("long").alias("redelivered")))
 
 
+OFFSET_BLOCK = 1 << 16
+
+
+def previous_max_ts(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Add ``_prev_max``: the largest broker time among lower offsets of the partition.
+
+    A running maximum over a whole partition would run in one task, and a
+    feed partition can hold a large share of all records.  Offsets are cut
+    into fixed blocks instead: the maximum of every earlier block comes from
+    a small per-block table (one row per block), and only the running
+    maximum inside a block is a window, so the work spreads over blocks.
+    """
+    from pyspark.sql import Window
+
+    t = F.unix_micros("broker_ts")
+    rec = records.withColumn("_block", F.floor(F.col("kafka_offset") / F.lit(block))).withColumn(
+        "_t", t)
+    per_block = rec.groupBy("kafka_partition", "_block").agg(F.max("_t").alias("_block_max"))
+    before = (Window.partitionBy("kafka_partition").orderBy("_block")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    prefix = per_block.withColumn("_before", F.max("_block_max").over(before)).drop("_block_max")
+    inside = (Window.partitionBy("kafka_partition", "_block").orderBy("kafka_offset")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (rec.withColumn("_inside", F.max("_t").over(inside))
+            .join(prefix, ["kafka_partition", "_block"], "left")
+            .withColumn("_prev_max", F.greatest("_before", "_inside"))
+            .drop("_block", "_before", "_inside"))
+
+
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far broker timestamps fall behind arrival (offset) order, per partition.
 
     A record is late when its timestamp is before the largest timestamp among
-    lower offsets of its partition.  The running maximum is a window over the
-    partition ordered by offset; a partition is one task, as it is on the
-    broker.
+    lower offsets of its partition; its lag is the difference in seconds.
     """
-    from pyspark.sql import Window
-
     records = msg.distinct_records(tables.messages(spark, tables_dir))
-    w = (Window.partitionBy("kafka_partition").orderBy("kafka_offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    lag = (F.unix_micros(F.max("broker_ts").over(w)) - F.unix_micros(F.col("broker_ts"))) / 1e6
-    flagged = records.withColumn("_lag", lag).withColumn(
-        "_late", F.col("_lag").isNotNull() & (F.col("_lag") > 0))
+    flagged = (previous_max_ts(records)
+               .withColumn("_lag", (F.col("_prev_max") - F.col("_t")) / F.lit(1e6))
+               .withColumn("_late", F.coalesce(F.col("_lag") > 0, F.lit(False))))
     return (flagged.groupBy("kafka_partition")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum(F.col("_late").cast("long")).alias("late"),

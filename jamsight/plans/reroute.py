@@ -199,3 +199,33 @@ g AS (SELECT *, idx - row_number() OVER (PARTITION BY bucket, street ORDER BY id
 SELECT bucket, street, min(window_start) AS streak_start, max(window_end) AS streak_end,
        count(*)::INTEGER AS windows, sum(load) AS load_total
 FROM g GROUP BY bucket, street, run HAVING count(*) >= 3""")
+
+
+def detour_next_window_load(spark: SparkSession, tables_dir: str, window: str = DEFAULT_WINDOW,
+                            k: int = DEFAULT_K) -> DataFrame:
+    """How loaded each offered detour turned out to be in the following window.
+
+    One row per HIGH decision and detour: the detour's load when it was
+    offered and its load in the next window of the same bucket (0 when it
+    had no events there).  A detour that fills up right after being offered
+    is a poor one; this is the feedback for tuning k and the grouping.
+    The check is two equi-joins on (window, bucket, street), no pairing.
+    """
+    from jamsight.operators.windows import window_seconds
+
+    bundle = load_model(tables.models(spark, tables_dir), LIVE_MODEL_ID)
+    totals = feed_totals(spark, tables_dir, window)
+    loads = totals.select(F.col("window.start").alias("window_start"), "bucket", "street",
+                          F.col("severity_sum").alias("load"))
+    decisions = window_decisions(totals, bundle, ("bucket",), k)
+    offered = (decisions.filter(F.col("level") == "HIGH")
+               .select("window_start", "bucket", F.col("street").alias("high_street"),
+                       F.posexplode("alternatives").alias("position", "street")))
+    step = F.expr(f"INTERVAL {int(window_seconds(window))} SECONDS")
+    now = offered.join(loads, ["window_start", "bucket", "street"], "left")
+    later = loads.select((F.col("window_start") - step).alias("window_start"), "bucket", "street",
+                         F.col("load").alias("next_load"))
+    return (now.join(later, ["window_start", "bucket", "street"], "left")
+            .select("window_start", "bucket", "high_street", (F.col("position") + 1).alias("rank"),
+                    F.col("street").alias("detour"), F.col("load").alias("detour_load"),
+                    F.coalesce(F.col("next_load"), F.lit(0.0)).alias("next_window_load")))

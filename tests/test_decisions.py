@@ -126,3 +126,14 @@ def test_no_python_udf_or_cartesian_product_in_decisions(spark, sf001):
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                  "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def test_detour_next_window_load(spark, sf01):
+    sf001 = sf01
+    from jamsight.plans.reroute import detour_next_window_load, reroute_window_decisions
+
+    d = detour_next_window_load(spark, sf001)
+    high = reroute_window_decisions(spark, sf001).filter(F.col("level") == "HIGH")
+    assert d.count() == (high.select(F.sum(F.size("alternatives"))).first()[0] or 0)
+    assert d.filter(F.col("detour_load").isNull()).count() == 0
+    assert d.filter(F.col("detour") == F.col("high_street")).count() == 0

@@ -125,3 +125,20 @@ def test_point_buckets_of_known_cells(spark):
     df = spark.createDataFrame(pts, "lat double, lng double, want int")
     for r in df.select("want", point_bucket(F.col("lat"), F.col("lng")).alias("b")).collect():
         assert r.b == r.want
+
+
+def test_blocked_running_max_equals_plain_running_max(spark, sf01):
+    from pyspark.sql import Window
+
+    from jamsight.operators.messages import distinct_records
+    from jamsight.plans.feed import previous_max_ts
+
+    rec = distinct_records(tables.messages(spark, sf01))
+    blocked = {(r.kafka_partition, r.kafka_offset): r._prev_max
+               for r in previous_max_ts(rec, block=97).collect()}
+    w = (Window.partitionBy("kafka_partition").orderBy("kafka_offset")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    plain = {(r.kafka_partition, r.kafka_offset): r.m for r in rec.select(
+        "kafka_partition", "kafka_offset",
+        F.max(F.unix_micros("broker_ts")).over(w).alias("m")).collect()}
+    assert blocked == plain
