@@ -53,6 +53,34 @@ def _assign(z, centroids):
     return F.array_min(F.array(*cands)).getField("i")
 
 
+def _nearest_of(z, cents):
+    """Nearest index among the entries of an array column; ties to the lower index."""
+    k = None
+    best = None
+    for i in range(3):
+        d = F.abs(z - F.element_at(cents, i + 1))
+        if best is None:
+            best, k = d, F.lit(0)
+        else:
+            closer = d < best
+            k = F.when(closer, F.lit(i)).otherwise(k)
+            best = F.when(closer, d).otherwise(best)
+    return k
+
+
+def _centroid_map(cents: dict):
+    """run -> centroid array as one map literal.
+
+    Looked up by the run column, the map stays a single constant object in
+    the generated code, so successive steps reuse the compiled code instead
+    of compiling new literals each time.
+    """
+    pairs = []
+    for run, cs in cents.items():
+        pairs += [F.lit(run), F.array(*[F.lit(float(c)) for c in cs])]
+    return F.create_map(*pairs)
+
+
 @dataclass
 class KMeansResult:
     centroids: list
@@ -71,51 +99,72 @@ def lloyd_runs(points: DataFrame, starts, max_steps: int = MAX_STEPS, col: str =
     A step assigns each point to its nearest centroid and moves every
     centroid that has points to their mean; empty clusters keep theirs.  A
     run stops after the first step whose assignment equals the previous one,
-    or after ``max_steps`` steps.
+    or after ``max_steps`` steps.  Each point is paired with every live run
+    (a fixed fan-out of at most ten) and the runs' centroids come from map
+    literals, so one small aggregate by (run, cluster) serves every step.
     """
+    k = len(starts[0])
+    if k != 3:
+        raise ValueError("the lock-step Lloyd runs fit three clusters")
+    cents = {r: list(map(float, s)) for r, s in enumerate(starts)}
+    prev = {r: None for r in cents}
+    steps = {r: 0 for r in cents}
+    live = set(cents)
     z = F.col(col)
-    cents = [list(map(float, s)) for s in starts]
-    prev = [None] * len(cents)
-    done = [False] * len(cents)
-    steps = [0] * len(cents)
     for _ in range(max_steps):
-        live = [r for r in range(len(cents)) if not done[r]]
         if not live:
             break
-        exprs = []
-        for r in live:
-            a = _assign(z, cents[r])
-            for c in range(len(cents[r])):
-                exprs += [F.sum(F.when(a == c, z)).alias(f"s{r}_{c}"),
-                          F.count(F.when(a == c, 1)).alias(f"n{r}_{c}")]
-            if prev[r] is not None:
-                exprs.append(F.count(F.when(a != _assign(z, prev[r]), 1)).alias(f"x{r}"))
-        res = points.agg(*exprs).first()
-        for r in live:
+        runs = sorted(live)
+        cur_map = _centroid_map({r: cents[r] for r in runs})
+        prev_map = _centroid_map({r: prev[r] if prev[r] is not None else cents[r] for r in runs})
+        spread = points.select(z.alias("_z"), F.explode(F.array(*[F.lit(r) for r in runs]))
+                               .alias("_run"))
+        a = _nearest_of(F.col("_z"), F.element_at(cur_map, F.col("_run")))
+        p = _nearest_of(F.col("_z"), F.element_at(prev_map, F.col("_run")))
+        res = (spread.select("_z", "_run", a.alias("_a"), p.alias("_p"))
+               .groupBy("_run", "_a")
+               .agg(F.sum("_z").alias("s"), F.count(F.lit(1)).alias("n"),
+                    F.count(F.when(F.col("_a") != F.col("_p"), 1)).alias("x"))
+               .collect())
+        by_run = {}
+        for row in res:
+            by_run.setdefault(row["_run"], {})[row["_a"]] = row
+        for r in runs:
             steps[r] += 1
-            if prev[r] is not None and res[f"x{r}"] == 0:
-                done[r] = True
+            moved = sum(row["x"] for row in by_run.get(r, {}).values())
+            if prev[r] is not None and moved == 0:
+                live.discard(r)
                 continue
             new = []
             for c, old in enumerate(cents[r]):
-                n = res[f"n{r}_{c}"]
-                new.append(res[f"s{r}_{c}"] / n if n else old)
+                row = by_run.get(r, {}).get(c)
+                new.append(row["s"] / row["n"] if row is not None and row["n"] else old)
             prev[r] = cents[r]
             cents[r] = new
-    return [_finish(points, cents[r], steps[r], col) for r in range(len(cents))]
+    return _finish(points, [cents[r] for r in sorted(cents)], [steps[r] for r in sorted(cents)],
+                   col)
 
 
-def _finish(points: DataFrame, cents, steps, col) -> KMeansResult:
+def _finish(points: DataFrame, cents, steps, col) -> list:
+    """Counts and costs of every run's final clusters, in one pass."""
     z = F.col(col)
-    a = _assign(z, cents)
-    exprs = []
-    for c, v in enumerate(cents):
-        exprs += [F.count(F.when(a == c, 1)).alias(f"n{c}"),
-                  F.coalesce(F.sum(F.when(a == c, F.pow(z - F.lit(v), 2))), F.lit(0.0))
-                  .alias(f"e{c}")]
-    r = points.agg(*exprs).first()
-    return KMeansResult(list(cents), [r[f"n{c}"] for c in range(len(cents))],
-                        [r[f"e{c}"] for c in range(len(cents))], steps)
+    cmap = _centroid_map(dict(enumerate(cents)))
+    spread = points.select(z.alias("_z"), F.explode(F.array(*[F.lit(r) for r in range(len(cents))]))
+                           .alias("_run"))
+    own = F.element_at(cmap, F.col("_run"))
+    a = _nearest_of(F.col("_z"), own)
+    res = (spread.withColumn("_a", a)
+           .withColumn("_c", F.element_at(own, F.col("_a") + 1))
+           .groupBy("_run", "_a")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum(F.pow(F.col("_z") - F.col("_c"), 2)).alias("e"))
+           .collect())
+    got = {(row["_run"], row["_a"]): row for row in res}
+    out = []
+    for r, cs in enumerate(cents):
+        counts = [got[(r, c)]["n"] if (r, c) in got else 0 for c in range(len(cs))]
+        costs = [got[(r, c)]["e"] if (r, c) in got else 0.0 for c in range(len(cs))]
+        out.append(KMeansResult(list(cs), counts, costs, steps[r]))
+    return out
 
 
 def seed_values(points: DataFrame, quantile_sets, n: int, col: str = "z") -> list:
