@@ -1,8 +1,8 @@
 """Missing-value tokens of the CSV report exports.
 
-A report field holding exactly one of these strings is treated as missing,
-matching how the exports are read by the pandas-based tooling that produced
-the feed (its default ``na_values``).  The empty string is missing as well.
+A report field holding exactly one of these strings is treated as missing:
+they are the default missing-value markers of pandas, which the report
+exports use.  The empty string is missing as well.
 """
 
 from pyspark.sql import Column

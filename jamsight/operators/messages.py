@@ -79,7 +79,7 @@ def decode_messages(raw: DataFrame, on_error: str = "drop", distinct: bool = Tru
     events = parsed.select(F.col("kafka_partition"), F.col("kafka_offset"),
                            F.col("broker_ts").alias("ts"), "street", "severity", "lat", "lng",
                            "visibility")
-    return events.dropDuplicates(RECORD_KEY) if distinct else events
+    return events.distinct() if distinct else events
 
 
 def quarantine_messages(raw: DataFrame, distinct: bool = True) -> DataFrame:
@@ -87,12 +87,18 @@ def quarantine_messages(raw: DataFrame, distinct: bool = True) -> DataFrame:
     bad = (parse_messages(raw)
            .filter(F.col("reason").isNotNull())
            .select("kafka_partition", "kafka_offset", "broker_ts", "value", "reason"))
-    return bad.dropDuplicates(RECORD_KEY) if distinct else bad
+    return bad.distinct() if distinct else bad
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """Each (kafka_partition, kafka_offset) once; stored copies are identical."""
-    return raw.dropDuplicates(RECORD_KEY)
+    """Each (kafka_partition, kafka_offset) once.
+
+    Records stored twice are whole-row copies, so a ``distinct`` over all
+    columns keeps each record once; it plans as a hash aggregate with a
+    map-side combine (a key-only ``dropDuplicates`` would need a sort-based
+    aggregate to carry the string columns).
+    """
+    return raw.distinct()
 
 
 def flag_redeliveries(raw: DataFrame, tolerance_seconds: int = 60) -> DataFrame:

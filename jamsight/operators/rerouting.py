@@ -72,9 +72,13 @@ def window_decisions(totals: DataFrame, bundle: ModelBundle, group_cols=("bucket
                      k: int = DEFAULT_K, load_formula: str | None = None) -> DataFrame:
     """One decision row per window, group and street."""
     keys = ["window_start", *group_cols]
-    scored = scored_totals(totals, bundle, group_cols, load_formula).select(
-        "window_start", "window_end", *group_cols, "street", "load", "first_seen", "load_z",
-        "level")
+    # A totals row always has an event and a first arrival.  Stating it over all
+    # three aggregates makes both branches below read the same aggregate, so
+    # Spark computes and shuffles the totals once and reuses the exchange.
+    scored = (scored_totals(totals, bundle, group_cols, load_formula)
+              .filter((F.col("event_count") > 0) & F.col("first_seen").isNotNull())
+              .select("window_start", "window_end", *group_cols, "street", "load", "first_seen",
+                      "load_z", "level"))
     decided = attach_alternatives(scored, keys, k)
     return decided.select("window_start", "window_end", *group_cols, "street", "load", "load_z",
                           "level", "alternatives")

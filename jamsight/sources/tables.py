@@ -24,16 +24,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on a scan that yields fewer splits than the cluster has cores.
+
+    A small file with one row group is one scan task, which would leave the
+    CPU-heavy parsing that follows on a single core.  Such a scan is spread
+    round-robin over the default parallelism; a large input already has at
+    least that many splits and is left untouched (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def reports(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, REPORTS)
 
 
 def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, CSV_LINES)
+    return spread(read_table(spark, folder, CSV_LINES))
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, MESSAGES)
+    return spread(read_table(spark, folder, MESSAGES))
 
 
 def models(spark: SparkSession, folder: str) -> DataFrame:

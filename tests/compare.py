@@ -70,6 +70,6 @@ def same(a, b) -> bool:
 def assert_same(df, con, sql):
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, the SQL gives {len(want)}"
     for g, w in zip(got, want):
         assert same(g, w), f"row differs:\n  spark {g}\n  sql   {w}"
