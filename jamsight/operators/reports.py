@@ -37,8 +37,13 @@ def training_rows(reports: DataFrame, extra_cols=()) -> DataFrame:
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
-    """One row per report_id; rows sharing an id are identical copies."""
-    return reports.dropDuplicates(["report_id"])
+    """One row per report_id.
+
+    Rows sharing an id are whole-row copies, so a ``distinct`` over the
+    selected columns (which include ``report_id``) keeps each report once and
+    plans as a hash aggregate with a map-side combine.
+    """
+    return reports.distinct()
 
 
 def dedupe_with_copies(reports: DataFrame, columns) -> DataFrame:
