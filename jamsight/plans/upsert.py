@@ -13,23 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamsight.functions.timeparts import utc_date
-from jamsight.session import work_dir
+from jamsight.session import path_exists, work_dir
 
 KEY = ["window_start", "bucket", "street"]
 PARTITION = "window_date"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def merge_decisions(spark: SparkSession, new: DataFrame, table_path: str) -> None:
     """Upsert ``new`` decisions into the table at ``table_path`` by key."""
     new = new.select(*COLUMNS).withColumn(PARTITION, utc_date(F.col("window_start")))
-    if _exists(spark, table_path):
+    if path_exists(spark, table_path):
         old = spark.read.parquet(table_path).select(*COLUMNS, PARTITION)
         touched = new.select(PARTITION).distinct()
         kept = (old.join(touched, PARTITION, "left_semi")
