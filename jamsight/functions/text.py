@@ -1,8 +1,8 @@
 """Street-name normalization for finding spelling variants.
 
 Unicode normalization and full case folding have no built-in Spark
-expression, so they run as a vectorized (Arrow-batched) pandas UDF; the
-white-space rules stay native.
+expression, so normalization runs as a vectorized (Arrow-batched) pandas
+UDF.  Callers apply it to distinct spellings, not to every report.
 """
 
 import unicodedata
@@ -12,23 +12,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _nfc_casefold(c: Column) -> Column:
+def normalized_street(street: Column) -> Column:
+    """NFC form, trimmed, inner white-space runs made one space, fully case-folded.
+
+    White space is Python's (``str.split`` without arguments), applied after
+    NFC, since normalization can change which characters are present.
+    """
     # Defined inside the factory so that it is shipped to Python workers by
     # value and workers need not import this package.
     normalize = unicodedata.normalize
 
     def fold(s: pd.Series) -> pd.Series:
-        return s.map(lambda v: normalize("NFC", v).casefold(), na_action="ignore")
-
-    return F.pandas_udf(fold, "string")(c)
+        return s.map(lambda v: " ".join(normalize("NFC", v).split()).casefold(),
+                     na_action="ignore")
 
-
-def normalized_street(street: Column) -> Column:
-    """NFC form, trimmed, inner white-space runs collapsed, fully case-folded.
-
-    White space is collapsed after normalization, since NFC can change which
-    characters are present.
-    """
-    folded = _nfc_casefold(street)
-    collapsed = F.regexp_replace(folded, r"(?U)\s+", " ")
-    return F.regexp_replace(collapsed, r"^ | $", "")
+    return F.pandas_udf(fold, "string")(street)

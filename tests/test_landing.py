@@ -164,3 +164,21 @@ def test_encode_then_decode_round_trip(spark, sf01):
     assert a.filter(F.col("reason").isNotNull()).count() == 0
     assert a.drop("reason").exceptAll(src).count() == 0
     assert src.exceptAll(a.drop("reason")).count() == 0
+
+
+def test_street_name_variants(spark, tmp_path):
+    from jamsight.plans.history import street_name_variants
+
+    # Made-up report rows: one street in several spellings, plus a lone street.
+    composed, decomposed = "Caf\u00e9 Rd", "Cafe\u0301 Rd"
+    streets = ["Main St", "main st", " Main  St", composed, decomposed, "STRASSE",
+               "stra\u00dfe", "Elm St", None]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(streets)],
+                               "report_id long, street string")
+    df.write.parquet(str(tmp_path / "congestion_reports.parquet"))
+    got = {r.norm: (r.variants, r.reports) for r in street_name_variants(spark, str(tmp_path)).collect()}
+    assert got == {
+        "main st": ([" Main  St", "Main St", "main st"], 3),
+        "caf\u00e9 rd": (sorted([composed, decomposed]), 2),
+        "strasse": (["STRASSE", "stra\u00dfe"], 2),
+    }
