@@ -220,3 +220,30 @@ def label_order(centroids) -> list:
     for rank, i in enumerate(order):
         labels[i] = LEVELS[rank] if rank < len(LEVELS) else None
     return labels
+
+
+def kmeans_mllib(points: DataFrame, col: str = "z", k: int = DEFAULT_K, seeds=range(10),
+                 max_iter: int = MAX_STEPS) -> KMeansResult:
+    """MLlib k-means restarted with several seeds, keeping the lowest training cost.
+
+    An alternative to ``kmeans_restarts``: MLlib samples its own starts
+    (k-means||), so results depend on the seed and may differ slightly.
+    Raises when a fit returns fewer than k centres.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    require_distinct(points, k, col)
+    vec = VectorAssembler(inputCols=[col], outputCol="_features").transform(points.select(col))
+    best = None
+    for seed in seeds:
+        model = KMeans(k=k, seed=int(seed), maxIter=max_iter, featuresCol="_features").fit(vec)
+        centres = [float(c[0]) for c in model.clusterCenters()]
+        if len(centres) < k:
+            continue
+        cost = model.summary.trainingCost
+        if best is None or cost < best[0]:
+            best = (cost, centres, model.summary.numIter)
+    if best is None:
+        raise ModelError(f"MLlib returned fewer than {k} centres for every seed")
+    return _finish(points, [best[1]], [best[2]], col)[0]

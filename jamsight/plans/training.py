@@ -83,8 +83,13 @@ def lloyd_kmeans_fixed_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "cost double, steps int, level string")
 
 
-def fit_kmeans(points: DataFrame) -> tr.KMeansResult:
-    return tr.kmeans_restarts(points)
+def fit_kmeans(points: DataFrame, method: str = "lloyd") -> tr.KMeansResult:
+    """Three clusters of the points: ``lloyd`` (repeatable restarts) or ``mllib``."""
+    if method == "lloyd":
+        return tr.kmeans_restarts(points)
+    if method == "mllib":
+        return tr.kmeans_mllib(points)
+    raise ValueError("method must be 'lloyd' or 'mllib'")
 
 
 def fit_kmeans_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +103,7 @@ def fit_kmeans_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "level string, centroid double, streets bigint, cost double")
 
 
-def train_model(spark: SparkSession, rows: DataFrame) -> ModelBundle:
+def train_model(spark: SparkSession, rows: DataFrame, method: str = "lloyd") -> ModelBundle:
     """Fit the three-level model on training rows: log-weighted loads, scaler, k-means."""
     profile = tr.street_profile(rows)
     n, mean, scale = tr.fit_scaler(profile)
@@ -106,7 +111,7 @@ def train_model(spark: SparkSession, rows: DataFrame) -> ModelBundle:
         raise ModelError("no training rows")
     points = tr.standardized(profile, mean, scale).select("z").persist()
     try:
-        res = fit_kmeans(points)
+        res = fit_kmeans(points, method)
     finally:
         points.unpersist()
     labels = tr.label_order(res.centroids)

@@ -182,3 +182,17 @@ def test_street_name_variants(spark, tmp_path):
         "caf\u00e9 rd": (sorted([composed, decomposed]), 2),
         "strasse": (["STRASSE", "stra\u00dfe"], 2),
     }
+
+
+def test_ingest_job_writes_messages(spark, tmp_path):
+    from jamsight.plans.landing import run_ingest_job
+
+    root = tmp_path / "landing"
+    (root / "a").mkdir(parents=True)
+    # Made-up export with one complete row and one row missing visibility.
+    (root / "a" / "x.csv").write_text(
+        "Street,Severity,Start_Lat,Start_Lng,Visibility(mi)\nMain,2,39.9,-75.0,10\nOak,1,39.9,-75.0,\n")
+    run_ingest_job(spark, str(root), str(tmp_path / "out"))
+    got = [json.loads(r.value) for r in spark.read.text(str(tmp_path / "out")).collect()]
+    assert got == [{"Street": "Main", "Severity": 2.0, "Start_Lat": 39.9, "Start_Lng": -75.0,
+                    "Visibility": 10.0}]

@@ -129,3 +129,11 @@ def test_per_state_models(spark):
     assert {r.state for r in best} == {"S1"}
     assert sorted(r.centroid for r in best) == pytest.approx([-0.964144, -0.410559, 1.374703],
                                                              abs=1e-6)
+
+
+def test_mllib_method_reaches_near_optimal_cost(spark):
+    values = [0.1, 0.2, 0.25, 1.0, 1.1, 3.0, 3.2, 3.3, 9.0, 9.5]
+    pts = spark.createDataFrame([(v,) for v in values], "z double")
+    res = tr.kmeans_mllib(pts, seeds=range(3))
+    assert res.cost <= best_split_cost(values) * 1.01 + 1e-9
+    assert sum(res.counts) == len(values)
