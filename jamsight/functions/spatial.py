@@ -78,8 +78,10 @@ def pair_hash(x: Column, y: Column) -> Column:
     """CPython ``hash((x, y))`` for two longs, as a signed 64-bit long."""
     acc = F.lit(TUPLE_HASH_SEED).cast("long")
     for v in (x, y):
-        acc = _add64(acc, _mul64(int_hash(v), TUPLE_HASH_PRIME_2))
-        acc = _rotl64(acc, TUPLE_HASH_ROTATE)
+        # acc + lane * prime fits in 38 digits (|product| < 2**126), so one wrap suffices.
+        mixed = (acc.cast(_DEC)
+                 + int_hash(v).cast("decimal(19,0)") * F.lit(TUPLE_HASH_PRIME_2).cast("decimal(19,0)"))
+        acc = _rotl64(_wrap64(mixed), TUPLE_HASH_ROTATE)
         acc = _mul64(acc, TUPLE_HASH_PRIME_1)
     h = _add64(acc, TUPLE_HASH_PAIR_ADDEND)
     return F.when(h == -1, F.lit(TUPLE_HASH_MINUS_ONE).cast("long")).otherwise(h)
