@@ -53,15 +53,6 @@ def _wrap64(d: Column) -> Column:
     return (F.pmod(d + _dec(1 << 63), _dec(1 << 64)) - _dec(1 << 63)).cast("long")
 
 
-def _mul64(a: Column, b: int) -> Column:
-    return _wrap64(a.cast("decimal(19,0)") * F.lit(b).cast("decimal(19,0)"))
-
-
-def _add64(a: Column, b) -> Column:
-    b = b if isinstance(b, Column) else F.lit(b)
-    return _wrap64(a.cast(_DEC) + b.cast(_DEC))
-
-
 def _rotl64(x: Column, r: int) -> Column:
     return F.shiftleft(x, r).bitwiseOR(F.shiftrightunsigned(x, 64 - r))
 
@@ -77,13 +68,18 @@ def int_hash(v: Column) -> Column:
 def pair_hash(x: Column, y: Column) -> Column:
     """CPython ``hash((x, y))`` for two longs, as a signed 64-bit long."""
     acc = F.lit(TUPLE_HASH_SEED).cast("long")
-    for v in (x, y):
+    h = None
+    for i, v in enumerate((x, y)):
         # acc + lane * prime fits in 38 digits (|product| < 2**126), so one wrap suffices.
         mixed = (acc.cast(_DEC)
                  + int_hash(v).cast("decimal(19,0)") * F.lit(TUPLE_HASH_PRIME_2).cast("decimal(19,0)"))
         acc = _rotl64(_wrap64(mixed), TUPLE_HASH_ROTATE)
-        acc = _mul64(acc, TUPLE_HASH_PRIME_1)
-    h = _add64(acc, TUPLE_HASH_PAIR_ADDEND)
+        product = acc.cast("decimal(19,0)") * F.lit(TUPLE_HASH_PRIME_1).cast("decimal(19,0)")
+        if i == 0:
+            acc = _wrap64(product)
+        else:
+            # The last product and the final addend share one wrap as well.
+            h = _wrap64(product + _dec(TUPLE_HASH_PAIR_ADDEND))
     return F.when(h == -1, F.lit(TUPLE_HASH_MINUS_ONE).cast("long")).otherwise(h)
 
 
