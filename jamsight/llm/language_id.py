@@ -8,7 +8,6 @@ has one exact code length per language, and a text costs the sum of its words.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
 import numpy as np
@@ -19,39 +18,58 @@ from pyspark.sql import functions as F
 from jamsight.llm.batches import extend
 from jamsight.sources.tables import read_table
 
-ORDER = 4
-TABLE_WORDS = 300_000
+ORDER, DIGIT = 4, 257
 UNKNOWN = "und"
 FIELDS = "lang_pred string, score double"
 
 
+def gram_codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of ` word ` after the first, a code of it and up to ORDER bytes before.
+
+    Codes are numbers with one digit per byte, from 1 to 256, so their size tells
+    their length.  Also gives where each word's codes begin.
+    """
+    lines = [f" {w} ".encode() for w in words]
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    data = np.frombuffer(b"".join(lines), dtype=np.uint8).astype(np.int64) + 1
+    begins = np.cumsum(sizes) - sizes
+    place = np.arange(len(data)) - np.repeat(begins, sizes)
+    codes = data.copy()
+    for k in range(1, ORDER + 1):
+        codes[k:] += np.where(place[k:] >= k, data[:-k] * DIGIT ** k, 0)
+    return codes[place > 0], begins - np.arange(len(words))
+
+
 class ContextTree:
-    """Counts of bytes after each context, with escapes to shorter contexts."""
+    """Code lengths of bytes after each context, with escapes to shorter contexts."""
 
     def __init__(self, words: Counter[str]):
-        self.counts: Counter[bytes] = Counter()
-        for word, n in words.items():
-            line = f" {word} ".encode()
-            for i in range(1, len(line)):
-                for k in range(min(i, ORDER) + 1):
-                    self.counts[line[i - k:i + 1]] += n
-        self.seen: Counter[bytes] = Counter()
-        self.kinds: Counter[bytes] = Counter()
-        for gram, n in self.counts.items():
-            self.seen[gram[:-1]] += n
-            self.kinds[gram[:-1]] += 1
-
-    def bits(self, context: bytes, symbol: bytes) -> float:
-        cost = 0.0
-        while True:
-            if kinds := self.kinds.get(context):
-                total = self.seen[context] + kinds
-                if n := self.counts.get(context + symbol):
-                    return cost - math.log2(n / total)
-                cost -= math.log2(kinds / total)
-            if not context:
-                return cost + 8
-            context = context[1:]
+        codes, begins = gram_codes(list(words))
+        weight = np.repeat(np.fromiter(words.values(), np.int64, len(words)), np.diff([*begins, len(codes)]))
+        shorter = [(codes % DIGIT ** (k + 1), codes >= DIGIT ** k) for k in range(ORDER + 1)]
+        self.grams, at = np.unique(np.concatenate([c[known] for c, known in shorter]), return_inverse=True)
+        seen = np.bincount(at, np.concatenate([weight[known] for _, known in shorter]))
+        self.contexts, at, kinds = np.unique(self.grams // DIGIT, return_inverse=True, return_counts=True)
+        total = np.bincount(at, seen) + kinds
+        self.bits, self.escapes = -np.log2(seen / total[at]), -np.log2(kinds / total)
+
+    def code_lengths(self, codes: np.ndarray) -> np.ndarray:
+        """Bits that each coded byte takes after its context."""
+        bits = np.zeros(len(codes))
+        left = np.arange(len(codes))
+        for k in range(ORDER, -1, -1):
+            long = codes[left] >= DIGIT ** k
+            now, later = left[long], left[~long]
+            gram = codes[now] % DIGIT ** (k + 1)
+            at = np.minimum(np.searchsorted(self.grams, gram), len(self.grams) - 1)
+            known = self.grams[at] == gram
+            bits[now[known]] += self.bits[at[known]]
+            now, gram = now[~known], gram[~known] // DIGIT
+            at = np.minimum(np.searchsorted(self.contexts, gram), len(self.contexts) - 1)
+            bits[now] += np.where(self.contexts[at] == gram, self.escapes[at], 0)
+            left = np.concatenate([now, later])
+        bits[left] += 8
+        return bits
 
 
 class LanguageModel:
@@ -60,55 +78,30 @@ class LanguageModel:
     def __init__(self, words: dict[str, Counter[str]]):
         self.languages = sorted(words)
         self.trees = [ContextTree(words[lang]) for lang in self.languages]
-        self.steps: dict[bytes, tuple[float, ...]] = {}
-        self._clear()
-
-    def _clear(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.costs = np.zeros((TABLE_WORDS, len(self.trees)))
-
-    def _cost(self, word: str) -> np.ndarray:
-        line = f" {word} ".encode()
-        total = np.zeros(len(self.trees))
-        for i in range(1, len(line)):
-            gram = line[max(0, i - ORDER):i + 1]
-            step = self.steps.get(gram)
-            if step is None:
-                if len(self.steps) >= TABLE_WORDS:
-                    self.steps.clear()
-                step = self.steps[gram] = np.array([t.bits(gram[:-1], gram[-1:]) for t in self.trees])
-            total += step
-        return total
-
-    def bits(self, text: str) -> np.ndarray:
-        """Code length of a lower-case text under each language."""
-        total = np.zeros(len(self.trees))
-        words = text.split()
-        for start in range(0, len(words), TABLE_WORDS // 2):
-            part = words[start:start + TABLE_WORDS // 2]
-            new = set(part) - self.rows.keys()
-            if len(self.rows) + len(new) > TABLE_WORDS:
-                self._clear()
-                new = set(part)
-            for word in new:
-                self.costs[len(self.rows)] = self._cost(word)
-                self.rows[word] = len(self.rows)
-            total += self.costs[[self.rows[w] for w in part]].sum(axis=0)
-        return total
+
+    def word_bits(self, words: list[str]) -> np.ndarray:
+        """Code length of each word under each language."""
+        codes, begins = gram_codes(words)
+        codes, at = np.unique(codes, return_inverse=True)
+        return np.stack([np.add.reduceat(t.code_lengths(codes)[at], begins) for t in self.trees], axis=1)
 
     def predict(self, texts: pa.Array) -> list[pa.Array]:
+        lowered = [(t or "").lower() for t in texts.to_pylist()]
+        split = [t.split() if t.islower() or any(map(str.isalpha, t)) else [] for t in lowered]
+        words = list(set().union(*split))
+        row = dict(zip(words, range(len(words))))
+        bits = self.word_bits(words) if words and self.trees else None
         names, scores = [], []
-        for text in texts.to_pylist():
-            text = (text or "").lower()
-            if not self.trees or not (text.islower() or any(map(str.isalpha, text))):
+        for own in split:
+            if not own or bits is None:
                 names.append(UNKNOWN)
                 scores.append(0.0)
                 continue
-            bits = self.bits(text)
-            best = int(bits.argmin())
+            total = bits[[row[w] for w in own]].sum(axis=0)
+            best = int(total.argmin())
             names.append(self.languages[best])
-            scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
-        return [pa.array(names), pa.array(scores, pa.float64())]
+            scores.append(float(1 / np.exp2(np.maximum(total[best] - total, -1000)).sum()))
+        return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
 
 
 def fit_languages(docs: DataFrame, rows: int = 400, text_bytes: int = 8 << 20) -> dict[str, Counter[str]]:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import sentencepiece
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jamsight.llm.chat_format import escape, format_chats, read_turns, unescape
 from jamsight.llm.decontamination import benchmark_hits, hit_words
-from jamsight.llm.language_id import identify_languages, in_fold
+from jamsight.llm.language_id import ORDER, LanguageModel, identify_languages, in_fold
 from jamsight.llm.personal_data import find_personal_data, luhn, mask_personal_data, mod97
 from jamsight.llm.piece_encoding import encode_pieces
 from jamsight.llm.shards import kd_shards
@@ -125,3 +126,28 @@ def test_shards_have_equal_bytes(spark, sf01):
         assert max(size) - min(size) <= 3 * max(r.size for r in rows)
         assert all(sorted(s) == list(range(len(s))) for s in slots)
     assert kd_shards(table.limit(0)).count() == 0
+
+
+def test_code_lengths_follow_contexts_and_escapes():
+    def bits(words, line, i):
+        """Reference: the longest known context first, an escape for each one that fails."""
+        cost = 0.0
+        for k in range(min(i, ORDER), -1, -1):
+            after = Counter()
+            for word, n in words.items():
+                own = f" {word} ".encode()
+                for j in range(max(k, 1), len(own)):
+                    if own[j - k:j] == line[i - k:i]:
+                        after[own[j]] += n
+            if after:
+                total = sum(after.values()) + len(after)
+                if line[i] in after:
+                    return cost - np.log2(after[line[i]] / total)
+                cost -= np.log2(len(after) / total)
+        return cost + 8
+
+    words = Counter({"der": 5, "dieser": 2, "ende": 1, "é": 3})
+    model = LanguageModel({"x": words})
+    tried = ["der", "diese", "zebra", "é", "en", "e" * 9]
+    want = [sum(bits(words, f" {w} ".encode(), i) for i in range(1, len(w.encode()) + 2)) for w in tried]
+    assert np.allclose(model.word_bits(tried)[:, 0], want)
