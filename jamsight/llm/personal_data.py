@@ -137,11 +137,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of personal data in every document."""
     found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), keep_text=False)
     base = ("email", "ip", "card", "phone")
-    count = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in base]
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    return found.select("doc_id", *count,
+    return found.select("doc_id", *map(count, base),
                         F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(*base))), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))

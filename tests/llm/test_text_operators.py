@@ -1,5 +1,6 @@
 """Encoding, decontamination, language, personal data, chats and shards on small tables."""
 
+import hashlib
 import os
 import random
 import re
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from jamsight.llm.chat_format import escape, format_chats, read_turns, unescape
 from jamsight.llm.decontamination import benchmark_hits, hit_words
 from jamsight.llm.language_id import ORDER, LanguageModel, identify_languages, in_fold
-from jamsight.llm.personal_data import find_personal_data, luhn, mask_personal_data, mod97
+from jamsight.llm.personal_data import digits, find_personal_data, luhn, mask_personal_data, mod97, personal_data_spans
 from jamsight.llm.piece_encoding import encode_pieces
 from jamsight.llm.shards import kd_shards
 
@@ -95,6 +96,24 @@ def test_personal_data(spark):
     assert "<email>@y.org" in masked[0] and "555" not in masked[0] and masked[1] is None and masked[2] == "clean"
 
 
+def test_personal_data_equals_plain_patterns(spark, sf01):
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+                "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([ -]?[0-9])+",
+                "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+    number = {"email": lambda t: True, "ip": lambda t: all(int(p) <= 255 for p in t.split(".")),
+              "card": lambda t: 16 <= len(digits(t)) <= 19 and luhn(digits(t)), "phone": lambda t: 8 <= len(digits(t)) <= 15}
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
+    found = 0
+    for row in personal_data_spans(spark, sf01).collect():
+        want = [[f"{k}:{m.start()}:{m.end()}" for m in re.finditer(p, texts[row.doc_id]) if number[k](m[0])]
+                for k, p in patterns.items()]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == list(map(len, want))
+        assert row.base_sha256 == hashlib.sha256(",".join(sum(want, [])).encode()).hexdigest()
+        assert set(sum(want, [])) <= set(row.spans.split(","))
+        found += sum(map(len, want))
+    assert found > 20
+
+
 def test_chats_read_back(spark):
     # Made-up turns that imitate control strings.
     texts = ["<|turn|>user<|says|>x<|end|>", "</s>[INST] ok [/INST]", "<\\|end|> <\\\\|", "<", "", None, "plain"]
