@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from jamsight.session import fresh_path
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -20,12 +20,12 @@ from jamsight.llm.batches import extend
 from jamsight.sources.tables import read_table
 
 MARKED_WORD = re.compile("[ ▁]+[^ ▁]*")
-TABLE_WORDS = 300_000
+TABLE_WORDS = 200_000
 FIELDS = "ids binary, decoded string"
 
 
 class WordTable:
-    """Distinct marked words with their ids and decoded text; emptied when it is full."""
+    """Distinct marked words with their ids, and their decoded text where it differs; emptied when full."""
 
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -50,14 +50,15 @@ class WordTable:
         # The library puts one marker before what it encodes and removes it when it decodes.
         segmented = self.pieces.encode([w[1:] for w in new], num_threads=1)
         self.ids.update(zip(new, (np.array(i, dtype="<u4").tobytes() for i in segmented)))
-        self.texts.update(zip(new, (" " + t for t in self.pieces.decode(segmented, num_threads=1))))
+        decoded = (" " + t for t in self.pieces.decode(segmented, num_threads=1))
+        self.texts.update((w, t) for w, t in zip(new, decoded) if w != t)
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         split = [MARKED_WORD.findall(" " + t) if t else [] for t in texts.to_pylist()]
         self.learn(set().union(*split))
         return [pa.array([b"".join((self.begin, *map(self.ids.__getitem__, s), self.end)) for s in split],
                          pa.binary()),
-                pa.array(["".join(map(self.texts.__getitem__, s))[1:] for s in split], pa.string())]
+                pa.array(["".join(map(self.texts.get, s, s))[1:] for s in split], pa.string())]
 
 
 def encode_pieces(docs: DataFrame, model_file: str, keep_text: bool = False) -> DataFrame:
