@@ -1,18 +1,21 @@
 """1-D k-means fitted separately for many groups (for example one model per state).
 
-All groups and all restarts advance together: each step joins the points to
-the current centroids of their group (a fixed fan-out of one row per
-restart), assigns, and aggregates by (group, run, cluster).  The centroid
-table has groups x runs rows; Spark broadcasts it only when its measured size
+Each group starts from the best split of a histogram of its values.  All groups
+advance together: each step joins the points to the current centroids of their
+group, assigns, and aggregates by (group, run, cluster).  The centroid table has
+groups x runs rows; Spark broadcasts it only when its measured size
 is under the broadcast threshold.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamsight.operators.training import MAX_STEPS, RESTART_SEED_QUANTILES
 from jamsight.session import work_dir
 
+BINS = 800
+
 
 def _nearest(z, cents_col, k):
     cands = [F.struct(F.abs(z - F.element_at(cents_col, i + 1)).alias("d"), F.lit(i).alias("i"))
@@ -20,33 +23,57 @@ def _nearest(z, cents_col, k):
     return F.array_min(F.array(*cands)).getField("i")
 
 
-def grouped_seeds(points: DataFrame, group: str, k: int = 3,
-                  quantile_sets=RESTART_SEED_QUANTILES) -> DataFrame:
-    """Per group and run, seeds at sorted positions ceil(q * n) of the group's z values.
+def best_split(values: np.ndarray, counts: np.ndarray, k: int) -> np.ndarray:
+    """Means of the k runs of sorted values with the least squared distance to their means."""
+    n, s, q = (np.concatenate(([0.0], np.cumsum(c))) for c in (counts, counts * values, counts * values ** 2))
+    size = n[None, :] - n[:, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cost = q[None, :] - q[:, None] - (s[None, :] - s[:, None]) ** 2 / size
+    cost[size <= 0] = np.inf
+    least, cuts = cost[0], []
+    for _ in range(k - 1):
+        total = least[:, None] + cost
+        cuts.append(total.argmin(axis=0))
+        least = total.min(axis=0)
+    edges = [len(values)]
+    for cut in reversed(cuts):
+        edges.append(int(cut[edges[-1]]))
+    edges = np.array([0, *reversed(edges)])
+    return (s[edges[1:]] - s[edges[:-1]]) / (n[edges[1:]] - n[edges[:-1]])
+
+
+def grouped_seeds(points: DataFrame, group: str, k: int = 3) -> DataFrame:
+    """Per group, the centres of the best k-way split of a histogram of its z values.
 
-    Runs whose seeds coincide are dropped; groups with fewer than k distinct
-    values get no runs at all.
+    The histogram has at most ``BINS`` bins between the group's extremes, each
+    with its count and mean, so its size does not grow with the group.  Groups
+    with fewer than k distinct values get no seeds.
     """
-    w = Window.partitionBy(group).orderBy("z")
-    ranked = (points.select(group, "z")
-              .withColumn("_pos", F.row_number().over(w))
-              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(group))))
-    picks = []
-    for run, qs in enumerate(quantile_sets):
-        for c, q in enumerate(qs):
-            picks.append(F.struct(F.lit(run).alias("run"), F.lit(c).alias("c"),
-                                  F.lit(float(q)).alias("q")))
-    wanted = ranked.withColumn("_p", F.explode(F.array(*picks))).filter(
-        F.col("_pos") == F.greatest(F.lit(1), F.ceil(F.col("_p.q") * F.col("_n") - F.lit(1e-12))))
-    seeds = (wanted.groupBy(group, F.col("_p.run").alias("run"))
-             .agg(F.array_sort(F.collect_list(F.struct(F.col("_p.c").alias("c"), "z")))
-                  .alias("_cz")))
-    seeds = seeds.withColumn("cents", F.transform("_cz", lambda s: s.getField("z"))).drop("_cz")
-    return seeds.filter((F.size("cents") == k) & (F.size(F.array_distinct("cents")) == k))
+    ends = points.groupBy(group).agg(F.min("z").alias("lo"), F.max("z").alias("hi"))
+    width = F.greatest(F.col("hi") - F.col("lo"), F.lit(1e-300))
+    bins = (points.select(group, "z").join(ends, group)
+            .groupBy(group, F.floor((F.col("z") - F.col("lo")) / width * (BINS - 1)).alias("bin"))
+            .agg(F.avg("z").alias("z"), F.count(F.lit(1)).cast("double").alias("n"),
+                 F.min("z").alias("least"), F.max("z").alias("most")))
+
+    def split(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("z")
+        if len(rows) >= k:
+            cents = best_split(rows["z"].to_numpy(), rows["n"].to_numpy(), k)
+        else:
+            # Far outliers push the rest into one bin; its ends and mean still differ.
+            known = np.unique(rows[["least", "z", "most"]].to_numpy())
+            if len(known) < k:
+                return pd.DataFrame({group: [], "run": [], "cents": []}, dtype=object)
+            cents = known[np.linspace(0, len(known) - 1, k).astype(int)]
+        return pd.DataFrame({group: rows[group].iloc[:1], "run": [0], "cents": [cents.tolist()]})
+
+    kind = dict(points.dtypes)[group]
+    return bins.groupBy(group).applyInPandas(split, f"`{group}` {kind}, run int, cents array<double>")
 
 
 def grouped_lloyd(points: DataFrame, seeds: DataFrame, group: str, k: int = 3,
-                  max_steps: int = MAX_STEPS) -> DataFrame:
+                  max_steps: int | None = None) -> DataFrame:
     """Run Lloyd per (group, run) to convergence; returns the best run per group.
 
     Output: group, cluster, centroid, streets, cost.
@@ -55,9 +82,9 @@ def grouped_lloyd(points: DataFrame, seeds: DataFrame, group: str, k: int = 3,
     state = seeds.select(group, "run", "cents", F.lit(None).cast("array<double>").alias("prev"),
                          F.lit(False).alias("done"), F.lit(0).alias("steps"))
     state = state.checkpoint(eager=True)
-    for _ in range(max_steps):
-        if state.filter(~F.col("done")).limit(1).count() == 0:
-            break
+    taken = 0
+    while taken != max_steps and state.filter(~F.col("done")).limit(1).count():
+        taken += 1
         live = state.filter(~F.col("done"))
         joined = points.join(live.select(group, "run", "cents", "prev"), group)
         a = _nearest(F.col("z"), F.col("cents"), k)

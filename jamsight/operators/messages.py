@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from jamsight.functions.numbers import variant_to_double
 
 _CORRUPT = "_corrupt_record"
-_SCHEMA = ("Street variant, Severity variant, Start_Lat variant, Start_Lng variant, "
-           f"Visibility variant, {_CORRUPT} string")
-_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_SCHEMA = ("m array<struct<Street: variant, Severity: variant, Start_Lat: variant, Start_Lng: variant, "
+           f"Visibility: variant>>, {_CORRUPT} string")
+_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
 EVENT_COLUMNS = ["kafka_partition", "kafka_offset", "ts", "street", "severity", "lat", "lng",
@@ -36,16 +36,21 @@ def parse_messages(raw: DataFrame, value_col: str = "value") -> DataFrame:
 
     The JSON text is parsed once into ``_j``; the typed fields are derived
     from it in one projection, and the reason from those fields in the next.
+    The parser stops at the end of a first value, so the text is parsed as the
+    only element of a list: whatever follows an object then shows.
     """
-    j = F.col("_j")
-    parsed = (raw.withColumn("_j", F.from_json(F.col(value_col), _SCHEMA, _OPTIONS))
+    whole = F.col("_j")
+    j = F.get(whole.getField("m"), F.lit(0))
+    text = F.concat(F.lit('{"m":['), F.col(value_col), F.lit("]}"))
+    parsed = (raw.withColumn("_j", F.from_json(text, _SCHEMA, _OPTIONS))
               .withColumn("_street_type", F.schema_of_variant(j.getField("Street")))
               .withColumn("street", F.try_variant_get(j.getField("Street"), "$", "string"))
               .withColumn("severity", variant_to_double(j.getField("Severity")))
               .withColumn("lat", variant_to_double(j.getField("Start_Lat")))
               .withColumn("lng", variant_to_double(j.getField("Start_Lng")))
               .withColumn("visibility", variant_to_double(j.getField("Visibility"))))
-    reason = (F.when(j.isNull() | j.getField(_CORRUPT).isNotNull(), F.lit("not_json"))
+    reason = (F.when(j.isNull() | whole.getField(_CORRUPT).isNotNull() | (F.size(whole.getField("m")) != 1),
+                     F.lit("not_json"))
               .when(F.coalesce(F.col("_street_type"), F.lit("")) != "STRING", F.lit("bad_street"))
               .when(F.col("severity").isNull() | F.col("lat").isNull() | F.col("lng").isNull(),
                     F.lit("bad_number")))

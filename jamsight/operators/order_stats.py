@@ -77,23 +77,16 @@ def quantile_position(q: float, n: int) -> int:
     return max(1, min(n, math.ceil(q * n - 1e-12)))
 
 
-# Largest n taken with a plain top-n (a bounded heap of n rows per task).
-TOP_N_LIMIT = 1_000_000
-
-
 def first_rows(df: DataFrame, key: str, tiebreak, n: int) -> DataFrame:
     """The first ``n`` rows in order of (``key``, *tiebreak), exactly.
 
-    A moderate n uses ``orderBy().limit(n)``, which Spark runs as a per-task
-    top-n.  A larger n is cut at the exact n-th key instead (found by
-    ``values_at_positions``), so no task ever holds n rows; only rows tied
-    on the cutoff key are ordered by the tiebreak columns.
+    The rows are cut at the exact n-th key (found by ``values_at_positions``),
+    so no task ever holds n rows; only rows tied on the cutoff key are ordered
+    by the tiebreak columns.
     """
     tiebreak = list(tiebreak)
     if n <= 0:
         return df.limit(0)
-    if n <= TOP_N_LIMIT:
-        return df.orderBy(key, *tiebreak).limit(n)
     total = df.count()
     if n >= total:
         return df

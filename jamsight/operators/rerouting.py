@@ -5,17 +5,9 @@ scored with a model.  A HIGH street is offered the ``k`` least-loaded other
 streets of its window and group, ordered by load, then first arrival, then
 street text.  Alternatives are not vetted: they may be HIGH themselves.
 
-Plan shape:
-
-* the full ranking is never materialised; a ``row_number() <= k + 1`` filter
-  plans as a ``WindowGroupLimit`` that keeps at most k + 1 rows per group on
-  each map task before the shuffle, so a group with very many streets costs
-  O(k) shuffled rows per task;
-* the k + 1 candidates become one small array per group, joined back to the
-  decisions of the group (usually as a broadcast, the table being one short
-  row per group);
-* k + 1 candidates are enough, because dropping the street itself from the
-  k + 1 lowest always leaves the k lowest others.
+The totals are read once: a window over each group, which holds one row per
+street seen in it, gives every street the k + 1 lowest ones.  They are enough,
+because dropping the street itself always leaves the k lowest others.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -39,44 +31,26 @@ def scored_totals(totals: DataFrame, bundle: ModelBundle, group_cols=("bucket",)
     return apply_model(flat, bundle)
 
 
-def lowest_candidates(scored: DataFrame, keys, k: int = DEFAULT_K) -> DataFrame:
-    """Per group, the k + 1 lowest streets by (load, first_seen, street), in order."""
-    w = Window.partitionBy(*keys).orderBy(*DECISION_ORDER)
-    return (scored.select(*keys, *DECISION_ORDER)
-            .withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") <= k + 1)
-            .groupBy(*keys)
-            .agg(F.array_sort(F.collect_list(F.struct("_rn", "street"))).alias("_cands")))
-
-
 def attach_alternatives(scored: DataFrame, keys, k: int = DEFAULT_K) -> DataFrame:
     """Add ``alternatives``: k detours for HIGH rows, NULL for other levels.
 
-    Every row is matched with its group's candidate array in one left join;
-    the candidate table has one small row per group, so Spark broadcasts it
-    when its measured size allows and otherwise joins by group (skewed
-    groups are split by adaptive execution).  Both sides come from the same
-    projection of the totals, so the totals are computed once.
+    One window per group holds its streets in order; the first k + 1 of them
+    without the street itself are its detours.
     """
-    cands = lowest_candidates(scored, keys, k)
-    detours = F.slice(F.filter(F.transform(F.col("_cands"), lambda c: c.getField("street")),
-                               lambda s: s != F.col("street")), 1, k)
-    return (scored.join(cands, list(keys), "left")
-            .withColumn("alternatives",
-                        F.when(F.col("level") == F.lit("HIGH"),
-                               F.coalesce(detours, F.array().cast("array<string>"))))
-            .drop("_cands"))
+    group = (Window.partitionBy(*keys).orderBy(*DECISION_ORDER)
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    lowest = F.array(*[F.nth_value("street", i + 1).over(group) for i in range(k + 1)])
+    detours = F.slice(F.filter(F.col("_lowest"), lambda s: s != F.col("street")), 1, k)
+    return (scored.withColumn("_lowest", lowest)
+            .withColumn("alternatives", F.when(F.col("level") == F.lit("HIGH"), detours))
+            .drop("_lowest"))
 
 
 def window_decisions(totals: DataFrame, bundle: ModelBundle, group_cols=("bucket",),
                      k: int = DEFAULT_K, load_formula: str | None = None) -> DataFrame:
     """One decision row per window, group and street."""
     keys = ["window_start", *group_cols]
-    # A totals row always has an event and a first arrival.  Stating it over all
-    # three aggregates makes both branches below read the same aggregate, so
-    # Spark computes and shuffles the totals once and reuses the exchange.
     scored = (scored_totals(totals, bundle, group_cols, load_formula)
-              .filter((F.col("event_count") > 0) & F.col("first_seen").isNotNull())
               .select("window_start", "window_end", *group_cols, "street", "load", "first_seen",
                       "load_z", "level"))
     decided = attach_alternatives(scored, keys, k)

@@ -2,8 +2,7 @@
 
 A model is a handful of rows, one per cluster: centroid, level label, the
 scaler's mean and scale (both null when the model has no scaler) and the load
-formula it was fit on.  Loading checks that the rows agree and that the
-model is small, then turns it into literals in the plan, so scoring is a
+formula it was fit on.  Loading checks that the rows agree, then turns it into literals in the plan, so scoring is a
 projection with no join and no per-row Python.
 """
 
@@ -14,12 +13,10 @@ from pyspark.sql import functions as F
 
 LEVELS = ("LOW", "MEDIUM", "HIGH")
 UNKNOWN = "UNKNOWN"
-# A model with more clusters than this is rejected before it reaches the driver.
-MAX_CLUSTERS = 1024
 
 
 class ModelError(ValueError):
-    """A stored model is missing, too large or inconsistent."""
+    """A stored model is missing or inconsistent."""
 
 
 @dataclass(frozen=True)
@@ -72,9 +69,7 @@ def load_model(models: DataFrame, model_id: int) -> ModelBundle:
             .dropDuplicates(["model_id", "cluster"])
             .select("cluster", "centroid", "level", "scaler_mean", "scaler_scale",
                     "load_formula")
-            .limit(MAX_CLUSTERS + 1).collect())
-    if len(rows) > MAX_CLUSTERS:
-        raise ModelError(f"model {model_id} has more than {MAX_CLUSTERS} clusters")
+            .collect())
     return bundle_from_rows(rows, model_id)
 
 

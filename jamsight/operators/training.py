@@ -15,6 +15,7 @@ from jamsight.operators.order_stats import quantile_position, values_at_position
 from jamsight.operators.scoring import LEVELS, ModelError
 
 DEFAULT_K = 3
+# Steps of the fixed-seed run; restarts go on until they converge.
 MAX_STEPS = 50
 # Seeding quantiles of the fixed-seed Lloyd run.
 LLOYD_SEED_QUANTILES = (1 / 6, 1 / 2, 5 / 6)
@@ -46,13 +47,6 @@ def standardized(profile: DataFrame, mean: float, scale: float) -> DataFrame:
     return profile.withColumn("z", (F.col("load") - F.lit(mean)) / F.lit(scale))
 
 
-def _assign(z, centroids):
-    """Nearest centroid index; an exact tie goes to the lower index."""
-    cands = [F.struct(F.abs(z - F.lit(float(c))).alias("d"), F.lit(i).alias("i"))
-             for i, c in enumerate(centroids)]
-    return F.array_min(F.array(*cands)).getField("i")
-
-
 def _nearest_of(z, cents):
     """Nearest index among the entries of an array column; ties to the lower index."""
     k = None
@@ -93,13 +87,13 @@ class KMeansResult:
         return float(sum(self.costs))
 
 
-def lloyd_runs(points: DataFrame, starts, max_steps: int = MAX_STEPS, col: str = "z") -> list:
+def lloyd_runs(points: DataFrame, starts, max_steps: int | None = None, col: str = "z") -> list:
     """Advance several Lloyd runs in lock step, one aggregate per step.
 
     A step assigns each point to its nearest centroid and moves every
     centroid that has points to their mean; empty clusters keep theirs.  A
     run stops after the first step whose assignment equals the previous one,
-    or after ``max_steps`` steps.  Each point is paired with every live run
+    or after ``max_steps`` steps if that is given.  Each point is paired with every live run
     (a fixed fan-out of at most ten) and the runs' centroids come from map
     literals, so one small aggregate by (run, cluster) serves every step.
     """
@@ -111,9 +105,7 @@ def lloyd_runs(points: DataFrame, starts, max_steps: int = MAX_STEPS, col: str =
     steps = {r: 0 for r in cents}
     live = set(cents)
     z = F.col(col)
-    for _ in range(max_steps):
-        if not live:
-            break
+    while live and (max_steps is None or max(steps.values()) < max_steps):
         runs = sorted(live)
         cur_map = _centroid_map({r: cents[r] for r in runs})
         prev_map = _centroid_map({r: prev[r] if prev[r] is not None else cents[r] for r in runs})
@@ -190,7 +182,7 @@ def lloyd_fixed_seeds(points: DataFrame, col: str = "z", max_steps: int = MAX_ST
 
 
 def kmeans_restarts(points: DataFrame, col: str = "z", k: int = DEFAULT_K,
-                    quantile_sets=RESTART_SEED_QUANTILES, max_steps: int = MAX_STEPS) -> KMeansResult:
+                    quantile_sets=RESTART_SEED_QUANTILES, max_steps: int | None = None) -> KMeansResult:
     """Best of several Lloyd runs from different starts (lowest total cost).
 
     Starts whose seeds coincide (ties in the data) are skipped; the runs are

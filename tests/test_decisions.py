@@ -137,3 +137,10 @@ def test_detour_next_window_load(spark, sf01):
     assert d.count() == (high.select(F.sum(F.size("alternatives"))).first()[0] or 0)
     assert d.filter(F.col("detour_load").isNull()).count() == 0
     assert d.filter(F.col("detour") == F.col("high_street")).count() == 0
+
+
+def test_decisions_read_the_feed_once(spark, sf001):
+    from jamsight.plans import reroute
+
+    plan = reroute.reroute_window_decisions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("traffic_messages.parquet") == 1

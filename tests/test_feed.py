@@ -142,3 +142,14 @@ def test_blocked_running_max_equals_plain_running_max(spark, sf01):
         "kafka_partition", "kafka_offset",
         F.max(F.unix_micros("broker_ts")).over(w).alias("m")).collect()}
     assert blocked == plain
+
+
+def test_text_around_an_object_is_not_json(spark):
+    from jamsight.operators.messages import parse_messages
+
+    good = '{"Street": "A", "Severity": 2, "Start_Lat": 1.5, "Start_Lng": NaN, "x": {"y": [1]}}'.replace("NaN", "2")
+    bad = [good + " tail", good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]", "", "null", "1", "[]", None]
+    rows = spark.createDataFrame([(v,) for v in [good, " " + good + "\n", *bad]], "value string")
+    reasons = {r.value: r.reason for r in parse_messages(rows).collect()}
+    assert reasons[good] is None and reasons[" " + good + "\n"] is None
+    assert {reasons[v] for v in bad} == {"not_json"}

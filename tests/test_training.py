@@ -137,3 +137,29 @@ def test_mllib_method_reaches_near_optimal_cost(spark):
     res = tr.kmeans_mllib(pts, seeds=range(3))
     assert res.cost <= best_split_cost(values) * 1.01 + 1e-9
     assert sum(res.counts) == len(values)
+
+
+def test_group_models_reach_the_best_split(spark):
+    """Every group's cost is within 1 per cent of the best of all three-way splits."""
+    import itertools
+    import random
+
+    from jamsight.operators.grouped_kmeans import grouped_lloyd, grouped_seeds
+
+    rng = random.Random(4)
+    groups = {"tied": [1.0] * 50 + [2.0] * 3 + [9.0], "three": [0.0, 0.5, 4.0], "far": [1.0, 1.1, 1.2, 1.3, 1e6],
+              "wide": [rng.expovariate(1) for _ in range(60)], "near": [rng.gauss(0, 1) for _ in range(40)],
+              "two": [1.0, 2.0, 2.0]}
+
+    def cost(part):
+        return sum((z - sum(part) / len(part)) ** 2 for z in part)
+
+    points = spark.createDataFrame([(g, z) for g, zs in groups.items() for z in zs], "state string, z double")
+    got = {}
+    for row in grouped_lloyd(points, grouped_seeds(points, "state"), "state").collect():
+        got[row.state] = got.get(row.state, 0) + row.cost
+    assert set(got) == set(groups) - {"two"}
+    for name, total in got.items():
+        zs = sorted(groups[name])
+        best = min(cost(zs[:a]) + cost(zs[a:b]) + cost(zs[b:]) for a, b in itertools.combinations(range(1, len(zs)), 2))
+        assert total <= 1.01 * best + 1e-6, name

@@ -57,11 +57,16 @@ def test_exact_sample_size(spark, sf001):
         sampling._rows(spark, sf001).count()
 
 
-def test_large_exact_cut_matches_top_n(spark, sf01, monkeypatch):
-    from jamsight.operators import order_stats
-
-    want = rows_of_spark(sampling.sample_exact_reports(spark, sf01, n=3000))
-    monkeypatch.setattr(order_stats, "TOP_N_LIMIT", 10)
-    assert rows_of_spark(sampling.sample_exact_reports(spark, sf01, n=3000)) == want
-    assert rows_of_spark(sampling.limit_history(spark, sf01, n=2000)) == rows_of_spark(
-        sampling.limit_history(spark, sf01, n=2000))
+def test_first_rows_are_those_of_a_full_sort(spark):
+    from jamsight.operators.order_stats import first_rows
+
+    df = spark.range(5000).selectExpr("id % 700 as key", "id % 9 as a", "id as b")
+    rows = sorted(map(tuple, df.collect()))
+    for n in (0, 1, 7, 2000, 4999, 6000):
+        assert sorted(map(tuple, first_rows(df, "key", ["a", "b"], n).collect())) == rows[:n]
+
+
+def test_limit_history_keeps_the_lowest_ids(spark, sf001):
+    everything = sorted(r.report_id for r in sampling.limit_history(spark, sf001, n=10**9).collect())
+    head = sorted(r.report_id for r in sampling.limit_history(spark, sf001, n=200).collect())
+    assert head == everything[:200] and len(everything) > 200
