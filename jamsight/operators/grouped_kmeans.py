@@ -65,7 +65,7 @@ def grouped_seeds(points: DataFrame, group: str, k: int = 3) -> DataFrame:
             known = np.unique(rows[["least", "z", "most"]].to_numpy())
             if len(known) < k:
                 return pd.DataFrame({group: [], "run": [], "cents": []}, dtype=object)
-            cents = known[np.linspace(0, len(known) - 1, k).astype(int)]
+            cents = best_split(known, np.ones(len(known)), k)
         return pd.DataFrame({group: rows[group].iloc[:1], "run": [0], "cents": [cents.tolist()]})
 
     kind = dict(points.dtypes)[group]
