@@ -1,14 +1,12 @@
 """Exact order statistics of a numeric column without collecting it.
 
-The value at 1-based position ``r`` of the sorted column is found in three
-distributed passes whose driver-side results stay small:
-
-1. ``approx_percentile`` brackets each wanted position: with accuracy ``A``
-   its rank error is at most n / A, so the values at ranks r - 2n/A and
-   r + 2n/A enclose position r;
-2. one aggregate counts the values below each bracket;
-3. the distinct values inside the brackets, with their counts, are read back
-   (about 4n/A distinct values per position at most) and walked to position r.
+The value at 1-based position ``r`` of the sorted column is found by narrowing
+a range of values.  Each pass takes two approximate quantiles of the range on
+either side of the position and counts the rows below, at, between and above
+them.  Either one of the two is the value, or the search goes on in the part
+that holds the position, which is smaller by a factor of about
+``accuracy / 6``.  A pass returns two values and five counts per position,
+whatever the number of rows.
 """
 
 import math
@@ -26,50 +24,53 @@ def values_at_positions(df: DataFrame, col: str, positions, n: int | None = None
     if n is None:
         n = values.count()
     positions = sorted(set(int(p) for p in positions))
-    if not positions:
-        return {}
-    if positions[0] < 1 or positions[-1] > n:
+    if positions and (positions[0] < 1 or positions[-1] > n):
         raise ValueError(f"positions must lie in 1..{n}")
-    slack = 2.0 * n / accuracy + 1
-    qs = []
-    for p in positions:
-        qs += [max(0.0, (p - slack) / n), min(1.0, (p + slack) / n)]
-    approx = values.agg(F.percentile_approx("v", qs, accuracy).alias("q")).first()["q"]
-    lo_hi = [(approx[2 * i], approx[2 * i + 1]) for i in range(len(positions))]
-    # A bracket is widened to the full range when its end sits at the extreme quantile.
-    bounds = []
-    for (p, (lo, hi)) in zip(positions, lo_hi):
-        lo = None if (p - slack) <= 0 else lo
-        hi = None if (p + slack) >= n else hi
-        bounds.append((lo, hi))
-    below_exprs = [F.count(F.when(F.col("v") < F.lit(lo), 1)).alias(f"b{i}") if lo is not None
-                   else F.lit(0).alias(f"b{i}") for i, (lo, _) in enumerate(bounds)]
-    below = values.agg(*below_exprs).first()
-    in_any = None
-    for lo, hi in bounds:
-        c = F.lit(True)
-        if lo is not None:
-            c = c & (F.col("v") >= F.lit(lo))
-        if hi is not None:
-            c = c & (F.col("v") <= F.lit(hi))
-        in_any = c if in_any is None else (in_any | c)
-    band = (values.filter(in_any).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-            .orderBy("v").collect())
-    out = {}
-    for i, (p, (lo, hi)) in enumerate(zip(positions, bounds)):
-        seen = below[f"b{i}"]
-        for row in band:
-            if lo is not None and row["v"] < lo:
-                continue
-            if hi is not None and row["v"] > hi:
-                break
-            seen += row["c"]
-            if seen >= p:
-                out[p] = row["v"]
-                break
-        if p not in out:
-            raise RuntimeError(f"order statistic {p} not found in its bracket")
-    return out
+    v, found = F.col("v"), {}
+    # Per open position: the range's exclusive ends, the position within it and its rows.
+    ranges = {p: (None, None, p, n) for p in positions}
+    while ranges:
+        inside = {p: _between(v, lo, hi) for p, (lo, hi, _, _) in ranges.items()}
+        ends = values.agg(*[F.percentile_approx(F.when(inside[p], v), _around(r, rows, accuracy), accuracy)
+                            .alias(str(p)) for p, (_, _, r, rows) in ranges.items()]).first()
+        counts = values.agg(*[F.array(*[F.count_if(inside[p] & part) for part in _parts(v, *ends[str(p)])])
+                              .alias(str(p)) for p in ranges]).first()
+        still_open = {}
+        for p, (lo, hi, r, _) in ranges.items():
+            first, last = ends[str(p)]
+            parts = [(lo, first), first, (first, last), last, (last, hi)]
+            for part, rows in zip(parts, counts[str(p)]):
+                if r <= rows:
+                    break
+                r -= rows
+            if isinstance(part, tuple):
+                still_open[p] = (*part, r, rows)
+            else:
+                found[p] = part
+        ranges = still_open
+    return found
+
+
+def _between(v, lo, hi):
+    """Whether a value lies strictly between two ends; a missing end is open."""
+    inside = F.lit(True)
+    if lo is not None:
+        inside = inside & (v > F.lit(lo))
+    if hi is not None:
+        inside = inside & (v < F.lit(hi))
+    return inside
+
+
+def _around(position: int, rows: int, accuracy: int) -> list:
+    """Quantiles on both sides of a position, wider apart than the approximation's error."""
+    slack = 2 * (rows // accuracy)
+    return [min(1.0, max(0.0, (position + d - 0.5) / rows)) for d in (-slack, slack)]
+
+
+def _parts(v, first, last) -> list:
+    """The five parts into which two values cut a range."""
+    return [v < F.lit(first), v == F.lit(first), (v > F.lit(first)) & (v < F.lit(last)),
+            (v == F.lit(last)) & F.lit(first < last), v > F.lit(last)]
 
 
 def quantile_position(q: float, n: int) -> int:

@@ -36,17 +36,18 @@ def with_buckets(events: DataFrame, grid_size: float = DEFAULT_GRID,
 
 
 def window_street_totals(events: DataFrame, window: str = DEFAULT_WINDOW,
-                         group_cols=("bucket",), ts_col: str = "ts") -> DataFrame:
+                         group_cols=("bucket",), ts_col: str = "ts", also=()) -> DataFrame:
     """Severity sum, event count and first arrival per window, group and street.
 
     ``events`` needs ``ts_col``, ``street``, ``severity`` and the group columns.
     Windows are tumbling from the epoch: start inclusive, end exclusive.
+    ``also`` names further aggregates to keep with each total.
     """
     return (events
             .groupBy(F.window(F.col(ts_col), window).alias("window"), *group_cols, "street")
             .agg(F.sum("severity").alias("severity_sum"),
                  F.count(F.lit(1)).alias("event_count"),
-                 F.min(ts_col).alias("first_seen")))
+                 F.min(ts_col).alias("first_seen"), *also))
 
 
 def street_load(formula: str) -> Column:

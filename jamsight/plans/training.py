@@ -8,12 +8,17 @@ every statistic here gives each street one vote.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jamsight.functions.sampling import sample_hash
 from jamsight.operators import reports as rep
 from jamsight.operators import training as tr
 from jamsight.operators.grouped_kmeans import grouped_lloyd, grouped_seeds
+from jamsight.operators.order_stats import first_rows
 from jamsight.operators.scoring import (LEVELS, ModelBundle, ModelError, UNKNOWN, Cluster,
                                         apply_model, load_model)
+from jamsight.plans.landing import scan_lines
+from jamsight.plans.sampling import SEED
 from jamsight.sources import tables
+from jamsight.sources.landing import read_landing_lines
 from jamsight.plans.sqlparts import not_nan as _nn, street_ok as _ok
 
 SCORING_MODEL_ID = 103
@@ -142,9 +147,27 @@ def write_model(spark: SparkSession, bundle: ModelBundle, path: str, model_id: i
                                 "trained_at timestamp").write.mode("overwrite").parquet(path)
 
 
-def run_train_job(spark: SparkSession, tables_dir: str, model_path: str, model_id: int = 1) -> ModelBundle:
-    """Train on the history and write the model table; returns the fitted bundle."""
-    bundle = train_model(spark, _training_rows(spark, tables_dir))
+def csv_training_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Training rows of the CSV exports below a landing folder."""
+    rows = scan_lines(read_landing_lines(spark, landing_dir))
+    return (rows.filter(F.col("street").isNotNull() & F.col("severity").isNotNull())
+            .select(F.col("report_code").alias("report_id"), "street", "severity"))
+
+
+def run_train_job(spark: SparkSession, tables_dir: str | None, model_path: str, model_id: int = 1,
+                  landing_dir: str | None = None, sample_size: int | None = None,
+                  seed: int = SEED) -> ModelBundle:
+    """Train and write the model table; returns the fitted bundle.
+
+    The rows come from the report history of ``tables_dir`` or, with
+    ``landing_dir``, straight from CSV exports.  ``sample_size`` fits the model
+    on a repeatable sample of that many rows instead of all.
+    """
+    rows = csv_training_rows(spark, landing_dir) if landing_dir else _training_rows(spark, tables_dir)
+    if sample_size is not None:
+        key = sample_hash(F.coalesce(F.col("report_id").cast("string"), F.lit("")), seed)
+        rows = first_rows(rows.withColumn("key", key), "key", ["report_id", "street", "severity"], sample_size)
+    bundle = train_model(spark, rows)
     write_model(spark, bundle, model_path, model_id)
     return bundle
 

@@ -74,10 +74,10 @@ def start_decode_stream(feed: DataFrame, events_dir: str, quarantine_dir: str, c
 
 
 def stream_window_totals(feed: DataFrame, window: str = DEFAULT_WINDOW,
-                         lateness: str = DEFAULT_LATENESS, group_cols=("bucket",)) -> DataFrame:
+                         lateness: str = DEFAULT_LATENESS, group_cols=("bucket",), also=()) -> DataFrame:
     """Streaming window street totals (the live job's keyed state)."""
     events = decode_messages(distinct_stream_records(feed, lateness), distinct=False)
-    return window_street_totals(with_buckets(events), window, group_cols)
+    return window_street_totals(with_buckets(events), window, group_cols, also=also)
 
 
 def start_reroute_stream(feed: DataFrame, bundle: ModelBundle, out_dir: str, checkpoint: str,

@@ -147,8 +147,28 @@ def test_landing_folder_reader(spark, tmp_path):
     got = sorted((r.file_name, r.line_no, r.line, r.header)
                  for r in read_landing_lines(spark, str(root)).collect())
     assert got == [("2020/late/e.csv", 1, "ID,Street", "ID,Street"),
-                   ("2020/late/e.csv", 2, "C-1,Main", "ID,Street"),
-                   ("2020/late/e.csv", 3, "", "ID,Street")]
+                   ("2020/late/e.csv", 2, "C-1,Main", "ID,Street")]
+
+
+def test_large_export_is_read_in_splits(spark, tmp_path):
+    from jamsight.sources.landing import _split_lines
+
+    # Made-up exports: a long one, a short one, and one of a header alone.
+    texts = {"a/long.csv": ["ID,Street"] + [f"C-{i},Street {i % 7}" if i % 50 else "" for i in range(4000)],
+             "short.csv": ["Street,ID", "Main,C-1"], "alone.csv": ["ID"]}
+    (tmp_path / "a").mkdir()
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        splits = _split_lines(spark.read, str(tmp_path), "*.csv").where("file_name = 'a/long.csv'")
+        assert splits.select("split").distinct().count() > 4
+        got = sorted(map(tuple, read_landing_lines(spark, str(tmp_path)).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted((name, i + 1, line, lines[0]) for name, lines in texts.items()
+                         for i, line in enumerate(lines))
 
 
 def test_encode_then_decode_round_trip(spark, sf01):
