@@ -13,6 +13,7 @@ from jamsight.operators.rerouting import DEFAULT_K, rank_streets, window_decisio
 from jamsight.operators.scoring import load_model
 from jamsight.operators.windows import DEFAULT_WINDOW, window_street_totals as totals_of
 from jamsight.plans.feed import bucketed_events
+from jamsight.session import work_dir
 from jamsight.sources import tables
 from jamsight.plans import sqlparts as sp
 
@@ -209,12 +210,14 @@ def detour_next_window_load(spark: SparkSession, tables_dir: str, window: str =
     offered and its load in the next window of the same bucket (0 when it
     had no events there).  A detour that fills up right after being offered
     is a poor one; this is the feedback for tuning k and the grouping.
-    The check is two equi-joins on (window, bucket, street), no pairing.
+    The check is two equi-joins on (window, bucket, street), no pairing, over
+    totals that are computed once and stored.
     """
     from jamsight.operators.windows import window_seconds
 
     bundle = load_model(tables.models(spark, tables_dir), LIVE_MODEL_ID)
-    totals = feed_totals(spark, tables_dir, window)
+    work_dir(spark)
+    totals = feed_totals(spark, tables_dir, window).checkpoint()
     loads = totals.select(F.col("window.start").alias("window_start"), "bucket", "street",
                           F.col("severity_sum").alias("load"))
     decisions = window_decisions(totals, bundle, ("bucket",), k)

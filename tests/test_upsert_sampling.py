@@ -39,6 +39,24 @@ def test_failed_merge_leaves_table_unchanged(spark, sf001, tmp_path):
     assert rows_of_spark(read_decisions(spark, table)) == before
 
 
+def test_merge_that_fails_while_committing_changes_no_day(spark, tmp_path):
+    import os
+
+    table = str(tmp_path / "decisions")
+    days = spark.createDataFrame([(0, "A", 1.0), (86400, "B", 2.0)], "at long, street string, load double")
+    decided = days.selectExpr("timestamp_seconds(at) as window_start", "timestamp_seconds(at + 10) as window_end",
+                              "1 as bucket", "street", "load", "0D as load_z", "'LOW' as level",
+                              "cast(null as array<string>) as alternatives")
+    merge_decisions(spark, decided, table)
+    before = rows_of_spark(read_decisions(spark, table))
+    merge_decisions(spark, decided.withColumn("load", F.lit(9.0)), table)
+    # The state that a failure during the commit leaves: some files are in place, the mark is not.
+    os.remove(f"{table}/run=2/_SUCCESS")
+    assert rows_of_spark(read_decisions(spark, table)) == before
+    merge_decisions(spark, decided.where("street = 'B'").withColumn("load", F.lit(5.0)), table)
+    assert {r.street: r.load for r in read_decisions(spark, table).collect()} == {"A": 1.0, "B": 5.0}
+
+
 def test_fraction_sample_keeps_copies_together_and_is_stable(spark, sf01):
     a = sampling.sample_reports_fraction(spark, sf01)
     b = sampling.sample_reports_fraction(spark, sf01.rstrip("/") + "/")
