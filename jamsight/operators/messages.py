@@ -118,7 +118,8 @@ def flag_redeliveries(raw: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     and a time slot as wide as the tolerance.  Every record is copied into
     its own slot and both neighbours, so each slot group holds all records
     that can match the slot's own records; within the group a range frame of
-    +/- tolerance over broker time finds the smallest offset nearby.  Group
+    +/- tolerance over broker time finds the smallest offset nearby.  A 128-bit
+    digest stands for the text, which only a record's own slot carries.  Group
     size is bounded by how often one text repeats within three slots, not by
     how often it repeats overall.
     """
@@ -130,14 +131,16 @@ def flag_redeliveries(raw: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
               .withColumn("_slot", slot)
               .withColumn("_g", F.explode(F.array(F.col("_slot") - 1, F.col("_slot"),
                                                   F.col("_slot") + 1)))
-              .withColumn("_t", t_us))
-    w = (Window.partitionBy("kafka_partition", "value", "_g").orderBy("_t")
+              .withColumn("_t", t_us)
+              .withColumn("_text", F.unhex(F.md5("value")))
+              .withColumn("value", F.when(F.col("_g") == F.col("_slot"), F.col("value"))))
+    w = (Window.partitionBy("kafka_partition", "_text", "_g").orderBy("_t")
          .rangeBetween(-tol_us, tol_us))
     return (spread
             .withColumn("_min_offset", F.min("kafka_offset").over(w))
             .filter(F.col("_g") == F.col("_slot"))
             .withColumn("redelivered", F.col("_min_offset") < F.col("kafka_offset"))
-            .drop("_slot", "_g", "_t", "_min_offset"))
+            .drop("_slot", "_g", "_t", "_text", "_min_offset"))
 
 
 def drop_redeliveries(raw: DataFrame, tolerance_seconds: int = 60) -> DataFrame:

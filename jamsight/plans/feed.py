@@ -110,7 +110,7 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     A record is late when its timestamp is before the largest timestamp among
     lower offsets of its partition; its lag is the difference in seconds.
     """
-    records = msg.distinct_records(tables.messages(spark, tables_dir))
+    records = tables.messages(spark, tables_dir).select(*msg.RECORD_KEY, "broker_ts").distinct()
     flagged = (previous_max_ts(records)
                .withColumn("_lag", (F.col("_prev_max") - F.col("_t")) / F.lit(1e6))
                .withColumn("_late", F.coalesce(F.col("_lag") > 0, F.lit(False))))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jamsight.operators.messages import RECORD_KEY, decode_messages, parse_messages
 from jamsight.operators.metrics import window_metrics
+from jamsight.operators.render import decision_message, metrics_report
 from jamsight.operators.rerouting import DEFAULT_K, window_decisions
 from jamsight.operators.scoring import ModelBundle
 from jamsight.operators.windows import DEFAULT_WINDOW, window_street_totals, with_buckets
@@ -82,22 +83,29 @@ def stream_window_totals(feed: DataFrame, window: str = DEFAULT_WINDOW,
 
 def start_reroute_stream(feed: DataFrame, bundle: ModelBundle, out_dir: str, checkpoint: str,
                          window: str = DEFAULT_WINDOW, lateness: str = DEFAULT_LATENESS,
-                         k: int = DEFAULT_K, trigger: dict | None = None):
+                         k: int = DEFAULT_K, trigger: dict | None = None, alert_lines: bool = False):
     """The live rerouting job: closed-window totals, decisions and metrics.
 
     Totals are streaming state keyed by (window, bucket, street).  When a
     window closes, all of its streets arrive in one micro-batch, where the
     batch decision and metric operators run unchanged.  Writes go to
-    ``totals``, ``decisions`` and ``metrics`` below ``out_dir``.
+    ``totals``, ``decisions`` and ``metrics`` below ``out_dir``; with
+    ``alert_lines`` the text that operators read, one row per decision and per
+    metrics block, goes to ``alerts``.
     """
     totals = stream_window_totals(feed, window, lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        decisions, metrics = window_decisions(batch, bundle, ("bucket",), k), window_metrics(batch, window)
         write_batch(batch, f"{out_dir}/totals", batch_id)
-        write_batch(window_decisions(batch, bundle, ("bucket",), k), f"{out_dir}/decisions",
-                    batch_id)
-        write_batch(window_metrics(batch, window), f"{out_dir}/metrics", batch_id)
+        write_batch(decisions, f"{out_dir}/decisions", batch_id)
+        write_batch(metrics, f"{out_dir}/metrics", batch_id)
+        if alert_lines:
+            lines = (decisions.select("window_start", "bucket", decision_message().alias("line"))
+                     .unionByName(metrics.select("window_start", "bucket",
+                                                 metrics_report(batch.sparkSession).alias("line"))))
+            write_batch(lines, f"{out_dir}/alerts", batch_id)
         batch.unpersist()
 
     return _start(totals.writeStream.outputMode("append").foreachBatch(write), checkpoint,
