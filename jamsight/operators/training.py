@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jamsight.operators.grouped_kmeans import grouped_seeds
 from jamsight.operators.order_stats import quantile_position, values_at_positions
 from jamsight.operators.scoring import LEVELS, ModelError
 
@@ -197,6 +198,16 @@ def kmeans_restarts(points: DataFrame, col: str = "z", k: int = DEFAULT_K,
     return min(results, key=lambda r: r.cost)
 
 
+def kmeans_from_split(points: DataFrame, col: str = "z", k: int = DEFAULT_K) -> KMeansResult:
+    """One Lloyd run from the best k-way split of a histogram of the points.
+
+    It starts near the optimum, so it takes few steps and no restarts.
+    """
+    require_distinct(points, k, col)
+    seeds = grouped_seeds(points.select(F.lit(0).alias("all"), F.col(col).alias("z")), "all", k)
+    return lloyd_runs(points, [seeds.first()["cents"]], None, col)[0]
+
+
 def _spread_seeds(points: DataFrame, k: int, col: str) -> list:
     """k distinct seeds: the smallest, largest and middle distinct values."""
     d = points.select(col).distinct()

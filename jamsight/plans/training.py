@@ -16,7 +16,8 @@ from jamsight.operators.order_stats import first_rows
 from jamsight.operators.scoring import (LEVELS, ModelBundle, ModelError, UNKNOWN, Cluster,
                                         apply_model, load_model)
 from jamsight.plans.landing import scan_lines
-from jamsight.plans.sampling import SEED
+from jamsight.plans.sampling import SAMPLE_SIZE, SEED
+from jamsight.session import fresh_path
 from jamsight.sources import tables
 from jamsight.sources.landing import read_landing_lines
 from jamsight.plans.sqlparts import not_nan as _nn, street_ok as _ok
@@ -89,12 +90,15 @@ def lloyd_kmeans_fixed_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_kmeans(points: DataFrame, method: str = "lloyd") -> tr.KMeansResult:
-    """Three clusters of the points: ``lloyd`` (repeatable restarts) or ``mllib``."""
+    """Three clusters of the points: ``split`` (one run from the best split of a
+    histogram), ``lloyd`` (repeatable restarts) or ``mllib``."""
+    if method == "split":
+        return tr.kmeans_from_split(points)
     if method == "lloyd":
         return tr.kmeans_restarts(points)
     if method == "mllib":
         return tr.kmeans_mllib(points)
-    raise ValueError("method must be 'lloyd' or 'mllib'")
+    raise ValueError("method must be 'split', 'lloyd' or 'mllib'")
 
 
 def fit_kmeans_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,21 +112,28 @@ def fit_kmeans_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "level string, centroid double, streets bigint, cost double")
 
 
-def train_model(spark: SparkSession, rows: DataFrame, method: str = "lloyd") -> ModelBundle:
-    """Fit the three-level model on training rows: log-weighted loads, scaler, k-means."""
-    profile = tr.street_profile(rows)
-    n, mean, scale = tr.fit_scaler(profile)
-    if not n:
-        raise ModelError("no training rows")
-    points = tr.standardized(profile, mean, scale).select("z").persist()
+def train_model(spark: SparkSession, rows: DataFrame, method: str = "split") -> ModelBundle:
+    """Fit the three-level model on training rows: log-weighted loads, scaler, k-means.
+
+    The rows are read once; ``extra["rows"]`` of the result is their number.
+    """
+    profile = tr.street_profile(rows).persist()
     try:
-        res = fit_kmeans(points, method)
+        n, mean, scale = tr.fit_scaler(profile)
+        if not n:
+            raise ModelError("no training rows")
+        used = profile.agg(F.sum("report_count")).first()[0]
+        points = tr.standardized(profile, mean, scale).select("z").persist()
+        try:
+            res = fit_kmeans(points, method)
+        finally:
+            points.unpersist()
     finally:
-        points.unpersist()
+        profile.unpersist()
     labels = tr.label_order(res.centroids)
     clusters = tuple(Cluster(i, float(c), labels[i]) for i, c in enumerate(res.centroids))
     return ModelBundle(clusters=clusters, mean=float(mean), scale=float(scale),
-                       load_formula="log_weighted")
+                       load_formula="log_weighted", extra={"rows": used})
 
 
 def bundle_frame(spark: SparkSession, bundle: ModelBundle) -> DataFrame:
@@ -147,9 +158,9 @@ def write_model(spark: SparkSession, bundle: ModelBundle, path: str, model_id: i
                                 "trained_at timestamp").write.mode("overwrite").parquet(path)
 
 
-def csv_training_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Training rows of the CSV exports below a landing folder."""
-    rows = scan_lines(read_landing_lines(spark, landing_dir))
+def csv_training_rows(lines: DataFrame) -> DataFrame:
+    """Training rows of landed CSV lines."""
+    rows = scan_lines(lines)
     return (rows.filter(F.col("street").isNotNull() & F.col("severity").isNotNull())
             .select(F.col("report_code").alias("report_id"), "street", "severity"))
 
@@ -163,7 +174,14 @@ def run_train_job(spark: SparkSession, tables_dir: str | None, model_path: str,
     ``landing_dir``, straight from CSV exports.  ``sample_size`` fits the model
     on a repeatable sample of that many rows instead of all.
     """
-    rows = csv_training_rows(spark, landing_dir) if landing_dir else _training_rows(spark, tables_dir)
+    rows = (csv_training_rows(read_landing_lines(spark, landing_dir)) if landing_dir
+            else _training_rows(spark, tables_dir))
+    return store_trained_model(spark, rows, model_path, model_id, sample_size, seed)
+
+
+def store_trained_model(spark: SparkSession, rows: DataFrame, model_path: str, model_id: int = 1,
+                        sample_size: int | None = None, seed: int = SEED) -> ModelBundle:
+    """Fit the model on training rows, or on a sample of them, and write its table."""
     if sample_size is not None:
         key = sample_hash(F.coalesce(F.col("report_id").cast("string"), F.lit("")), seed)
         rows = first_rows(rows.withColumn("key", key), "key", ["report_id", "street", "severity"], sample_size)
@@ -172,6 +190,27 @@ def run_train_job(spark: SparkSession, tables_dir: str | None, model_path: str,
     return bundle
 
 
+def _stored_clusters(spark: SparkSession, path: str, bundle: ModelBundle, rows_name: str) -> DataFrame:
+    """The written model table, with the number of rows it was fitted on."""
+    return spark.read.parquet(path).select(
+        "cluster", "centroid", "level", F.col("scaler_mean").alias("mean"), F.col("scaler_scale").alias("scale"),
+        "load_formula", F.lit(bundle.extra["rows"]).cast("long").alias(rows_name))
+
+
+def train_on_fixed_sample(spark: SparkSession, tables_dir: str, n: int = SAMPLE_SIZE) -> DataFrame:
+    """A model fitted on ``n`` repeatably drawn history rows, so its cost stays the same as history grows."""
+    path = fresh_path(spark, "sample-model")
+    bundle = store_trained_model(spark, _training_rows(spark, tables_dir), path, sample_size=n)
+    return _stored_clusters(spark, path, bundle, "sample_rows")
+
+
+def train_from_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A model fitted on landed CSV exports, without loading them into the history."""
+    path = fresh_path(spark, "csv-model")
+    bundle = store_trained_model(spark, csv_training_rows(tables.csv_lines(spark, tables_dir)), path)
+    return _stored_clusters(spark, path, bundle, "training_rows")
+
+
 def train_models_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A separate three-level model per state; states with under three distinct loads get none."""
     rows = _training_rows(spark, tables_dir, extra=("state",)).filter(F.col("state").isNotNull())

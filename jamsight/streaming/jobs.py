@@ -91,7 +91,7 @@ def start_reroute_stream(feed: DataFrame, bundle: ModelBundle, out_dir: str, che
     batch decision and metric operators run unchanged.  Writes go to
     ``totals``, ``decisions`` and ``metrics`` below ``out_dir``; with
     ``alert_lines`` the text that operators read, one row per decision and per
-    metrics block, goes to ``alerts``.
+    metrics block (column ``kind``), goes to ``alerts``.
     """
     totals = stream_window_totals(feed, window, lateness)
 
@@ -102,10 +102,12 @@ def start_reroute_stream(feed: DataFrame, bundle: ModelBundle, out_dir: str, che
         write_batch(decisions, f"{out_dir}/decisions", batch_id)
         write_batch(metrics, f"{out_dir}/metrics", batch_id)
         if alert_lines:
-            lines = (decisions.select("window_start", "bucket", decision_message().alias("line"))
-                     .unionByName(metrics.select("window_start", "bucket",
-                                                 metrics_report(batch.sparkSession).alias("line"))))
-            write_batch(lines, f"{out_dir}/alerts", batch_id)
+            said = decisions.select("window_start", "bucket", F.lit("decision").alias("kind"), "street",
+                                    decision_message().alias("message"))
+            counted = metrics.select("window_start", "bucket", F.lit("metrics").alias("kind"),
+                                     F.lit(None).cast("string").alias("street"),
+                                     metrics_report(batch.sparkSession).alias("message"))
+            write_batch(said.unionByName(counted), f"{out_dir}/alerts", batch_id)
         batch.unpersist()
 
     return _start(totals.writeStream.outputMode("append").foreachBatch(write), checkpoint,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jamsight.operators.scoring import load_model
 from jamsight.plans import backfill, feed_stats, history, landing, reroute, sampling, training
 from jamsight.sources import tables
+from jamsight.sources.landing import read_landing_lines
 from tests.compare import rows_of_spark
 
 
@@ -94,7 +95,7 @@ def test_training_from_exports_and_from_a_sample(spark, tmp_path):
     lines = ["ID,Severity,Street"] + [f"C-{s}{i},{1 + s % 4},Street {s}" for s in range(6) for i in range(s + 1)]
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "e.csv").write_text("\n".join(lines + ["C-99,2,"]))
-    rows = training.csv_training_rows(spark, str(tmp_path / "landing"))
+    rows = training.csv_training_rows(read_landing_lines(spark, str(tmp_path / "landing")))
     assert rows.count() == 21
     bundle = training.run_train_job(spark, None, str(tmp_path / "m"), landing_dir=str(tmp_path / "landing"))
     assert bundle == training.train_model(spark, rows)
