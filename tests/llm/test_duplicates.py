@@ -60,12 +60,28 @@ def test_repeated_passages_match_brute_force(spark, rows, monkeypatch):
     assert got == want and any(n for _, n, _ in want.values())
 
 
-def test_near_duplicates_match_brute_force(spark, rows, monkeypatch):
-    monkeypatch.setattr("jamsight.llm.near_documents.BLOCK_SHINGLES", 3000)
+@pytest.fixture(scope="module")
+def crowd():
+    """Made-up documents: many slight edits of one text, drifting apart, and of a shorter one."""
+    rng = random.Random(8)
+    texts = []
+    for size, edits in ((90, 60), (12, 30)):
+        text = ["v%d" % i for i in range(size)]
+        for _ in range(edits):
+            texts.append(" ".join(text))
+            text = [rng.choice("abcdefgh") if rng.random() < 0.03 else w for w in text]
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize("documents,width,block", [
+    ("rows", 2, 3000), ("rows", 5, 10**6), ("crowd", 2, 400), ("crowd", 5, 400), ("crowd", 2, 10**6)])
+def test_near_duplicates_match_brute_force(spark, request, documents, width, block, monkeypatch):
+    monkeypatch.setattr("jamsight.llm.near_documents.BLOCK_SHINGLES", block)
+    rows = request.getfixturevalue(documents)
     sets = {}
     for doc, text in rows:
         words = words_of(text, lower=True)
-        sets[doc] = {tuple(words[i:i + 2]) for i in range(max(len(words) - 1, 1))} if words else set()
+        sets[doc] = {tuple(words[i:i + width]) for i in range(max(len(words) - width + 1, 1))} if words else set()
     root = {d: d for d in sets}
     for _ in range(len(sets)):
         before = dict(root)
@@ -75,7 +91,7 @@ def test_near_duplicates_match_brute_force(spark, rows, monkeypatch):
                     root[a] = min(root[a], root[b])
         if before == root:
             break
-    got = {r.doc_id: r for r in near_duplicate_groups(table(spark, rows)).collect()}
+    got = {r.doc_id: r for r in near_duplicate_groups(table(spark, rows), width).collect()}
     assert {d: r.component_id for d, r in got.items()} == root
     assert {d: r.n_shingles for d, r in got.items()} == {d: len(s) for d, s in sets.items()}
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
