@@ -21,8 +21,9 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a language; those without a letter go."""
-    return identify_languages(docs, docs).where(F.col("lang_pred") != UNKNOWN).select(*COLUMNS)
+    """Documents with a letter; without labelled ones to learn from, their language stays unknown."""
+    return identify_languages(docs, docs).where(
+        (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,3 +25,11 @@ def test_stages_take_effect_and_keep_clean_documents(spark, sf001, tmp_path):
     assert out[10**6 + 5].text == "write to <email> today"
     assert all(r.n_chars == len(r.text) and len(r.ids) >= 8 for r in out.values())
     assert len(out) > 0.6 * docs.count()
+
+
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "A text."), (2, "漢字"), (3, "12 !"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
+        {"lang": F.lit(None).cast("string"), "source": F.lit("x"), "n_chars": F.lit(1)})
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {1, 2}
