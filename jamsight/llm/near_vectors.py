@@ -2,7 +2,8 @@
 
 Vectors go to the regions of their nearest pivots, and each region builds one
 graph: overlapping clusters are linked by robust pruning and their adjacency
-lists united.  Every vector then searches the graph of its nearest pivot's region
+lists united.  Pivots keep so far apart that a group of near copies has one
+region, however large it is.  Every vector then searches the graph of its nearest pivot's region
 from the cluster medoids, first greedily towards itself and then through all
 that lies within range.  Cosines of what it finds are verified in double
 precision.  ``link_recall`` audits the result against brute force.
@@ -23,10 +24,16 @@ from jamsight.sources.tables import read_table
 REGION, MOST_PIVOTS, OVERLAP = 1000, 4096, 3
 #: Vectors of one graph; larger regions have several, and every search visits all of them.
 GRAPH = 6000
+#: Vectors that search a graph in one task.
+ASKING = 12_000
 CLUSTER, CANDIDATES, DEGREE, ALPHA = 400, 48, 24, 1.2
 BEAM, QUERIES = 16, 256
 #: How far below the threshold the search still follows links.
 SLACK = 0.1
+#: Share of a graph from which on all cosines at once cost less than following its links.
+CROWDED = 0.02
+#: Bound on the error of single-precision cosines.
+ROUNDING = 1e-4
 
 
 def unit(column: pa.Array) -> np.ndarray:
@@ -78,8 +85,8 @@ class FlatGraph:
         self.starts = np.searchsorted(joined, np.arange(n + 1) * n)
         self.medoids = np.unique(medoids)
 
-    def search(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """(query, vector) pairs met on the way with a cosine of about ``least`` or more."""
+    def search(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, vector, cosine) of pairs met on the way with a cosine of about ``least`` or more."""
         n, queries = len(self.x), queries.astype(np.float32)
         cosines = np.full((len(queries), n), -2, dtype=np.float32)
         flat = cosines.ravel()
@@ -89,9 +96,12 @@ class FlatGraph:
             beam = np.partition(cosines, n - min(BEAM, n), axis=1)[:, n - min(BEAM, n)]
             bar = np.maximum(np.minimum(beam, least - SLACK), -1.5)
             now = np.flatnonzero((cosines >= bar[:, None]).ravel() & ~expanded)
-            if not len(now):
-                pairs = np.flatnonzero(flat >= least - 1e-4)
-                return pairs // n, pairs % n
+            crowded = len(now) > max(CROWDED * n, BEAM) * len(queries)
+            if crowded:
+                flat = (queries @ self.x.T).ravel()
+            if crowded or not len(now):
+                pairs = np.flatnonzero(flat >= least - ROUNDING)
+                return pairs // n, pairs % n, flat[pairs]
             expanded[now] = True
             fresh = np.zeros(flat.shape, dtype=bool)
             for part in np.array_split(now, len(now) // 50_000 + 1):
@@ -115,6 +125,18 @@ def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def far_apart(x: np.ndarray, least: float) -> np.ndarray:
+    """Rows, taken in order, that keep twice the angle of a link from each other.
+
+    Whatever links to one of them is nearer to it than to any other.
+    """
+    chosen, left = [], np.arange(len(x))
+    while len(left):
+        chosen.append(left[0])
+        left = left[1:][x[left[1:]] @ x[left[0]] < 2 * least ** 2 - 1]
+    return x[chosen]
+
+
 def near_vector_groups(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every vector.
 
@@ -131,7 +153,7 @@ def near_vector_groups(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
     pivots = min(MOST_PIVOTS, distinct.count() // REGION + 1)
     chosen = distinct.orderBy(F.xxhash64("id")).limit(pivots).toArrow()
-    centres = unit(chosen.column("embedding")) if len(chosen) else None
+    centres = far_apart(unit(chosen.column("embedding")), least) if len(chosen) else None
 
     def place(batches):
         for batch in batches:
@@ -145,26 +167,42 @@ def near_vector_groups(vectors: DataFrame, least: float = 0.95) -> DataFrame:
 
     placed = stored(distinct.mapInArrow(
         place, "region int, home boolean, id long, copies long, embedding array<double>"), "regions")
-    graphs = placed.groupBy("region").agg(F.ceil(F.count("*") / GRAPH).cast("int").alias("graphs"))
-    own = F.pmod(F.xxhash64("id"), F.col("graphs")).cast("int")
-    member = (F.col("graph") == own).alias("member")
-    tasks = placed.join(F.broadcast(graphs), "region").select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("graphs") - 1)).alias("graph")).select("*", member).where(
-            "home or member")
+    sizes = placed.groupBy("region").agg(
+        F.ceil(F.count("*") / GRAPH).cast("int").alias("graphs"),
+        F.ceil(F.count_if("home") / ASKING).cast("int").alias("blocks")).where("blocks > 0")
+
+    def part(count):
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    def every(count):
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    # A vector is a member of its own graph for every block, and with its own block asks every graph.
+    tasks = placed.join(F.broadcast(sizes), "region").withColumns(
+        {"own": part("graphs"), "turn": F.when(F.col("home"), part("blocks"))}).withColumn(
+        "task", F.explode(F.array_distinct(F.concat(
+            F.transform(every("blocks"), lambda b: F.struct(F.col("own").alias("graph"), b.alias("block"))),
+            F.when(F.col("home"), F.transform(every("graphs"), lambda g: F.struct(
+                g.alias("graph"), F.col("turn").alias("block")))).otherwise(F.array()))))).select(
+        "region", "task.graph", "task.block", "id", "copies", "embedding",
+        (F.col("task.graph") == F.col("own")).alias("member"),
+        F.coalesce(F.col("task.block") == F.col("turn"), F.lit(False)).alias("asks"))
 
     def links(table: pa.Table) -> pa.Table:
         ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
         x = unit(table.column("embedding"))
         base = np.flatnonzero(table.column("member").to_numpy())
-        asking = np.flatnonzero(table.column("home").to_numpy())
+        asking = np.flatnonzero(table.column("asks").to_numpy())
         counts, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
         if len(base):
             graph = FlatGraph(x[base])
             for part in np.array_split(asking, len(asking) // QUERIES + 1):
-                a, b = graph.search(x[part], least)
+                a, b, cosine = graph.search(x[part], least)
                 a, b = part[a], base[b]
-                real = np.concatenate([np.einsum("ij,ij->i", x[p], x[q]) >= least for p, q in zip(
-                    np.array_split(a, len(a) // 100_000 + 1), np.array_split(b, len(b) // 100_000 + 1))])
+                real = cosine >= least + ROUNDING
+                unsure = np.flatnonzero(~real)
+                for some in np.array_split(unsure, len(unsure) // 100_000 + 1):
+                    real[some] = np.einsum("ij,ij->i", x[a[some]], x[b[some]]) >= least
                 a, b = a[real & (a != b)], b[real & (a != b)]
                 np.add.at(counts, a, copies[b])
                 root = unite(root, a, b)
@@ -172,7 +210,7 @@ def near_vector_groups(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         np.minimum.at(smallest, root, ids)
         return pa.table({"a": ids, "b": smallest[root], "n": counts})
 
-    found = stored(tasks.groupBy("region", "graph").applyInArrow(links, "a long, b long, n long"), "links")
+    found = stored(tasks.groupBy("region", "graph", "block").applyInArrow(links, "a long, b long, n long"), "links")
     classes = (distinct.join(found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n")), "id")
                .join(connected_components(found), "id", "left")
                .select("embedding", (F.col("n") + F.col("copies") - 1).alias("n_links"),

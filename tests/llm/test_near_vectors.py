@@ -1,6 +1,7 @@
 """Near-duplicate vectors against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jamsight.llm.near_vectors import link_recall, near_vector_groups
@@ -36,5 +37,14 @@ def test_groups_match_brute_force(spark, monkeypatch, graph):
     assert link_recall(table.where("vec_id < 10000"), result, every=10) >= 0.97
 
 
+def test_links_of_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(4)
+    group = rng.normal(size=32) + rng.normal(scale=0.15, size=(13_000, 32))
+    x = np.concatenate([group, rng.normal(size=(5000, 32))]).astype(np.float32)
+    table = spark.createDataFrame(
+        pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x), pa.list_(pa.float32()))}))
+    assert link_recall(table, near_vector_groups(table).cache()) >= 0.99
+
+
 def test_empty_table(spark):
     assert near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
