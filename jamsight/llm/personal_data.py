@@ -69,6 +69,18 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", start)
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Words and numbers after an account look like more of its groups, so shorter runs are tried too."""
+    at = 0
+    while m := IBAN.search(text, at):
+        start, end = m.span()
+        while end > start and not mod97(text[start:end]):
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+        at = max(end, start + 1)
+
+
 def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     """Confirmed spans of every kind, in order of kind and position."""
     for start, end in emails(text):
@@ -85,9 +97,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 8 <= len(digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod97(m[0]):
-            yield "iban", *m.span()
+    for start, end in accounts(text):
+        yield "iban", start, end
     for m in KEY.finditer(text):
         yield "key", *m.span()
 

@@ -96,6 +96,16 @@ def test_personal_data(spark):
     assert "<email>@y.org" in masked[0] and "555" not in masked[0] and masked[1] is None and masked[2] == "clean"
 
 
+def test_bank_accounts_between_other_words_and_numbers(spark):
+    # Published sample accounts; the words around them are made up.
+    accounts = ["ES91 2100 0418 4502 0005 1332", "DE89370400440532013000"]
+    texts = [before + a + after for a in accounts for before in ("", "REF AB12 3456 7890 ")
+             for after in ("", " BIC", " BIC CAIXESBBXXX", " 1234 5678", " INTERNATIONAL", " " + accounts[1])]
+    for row in find_personal_data(docs(spark, texts)).collect():
+        found = [row.text[s.start:s.end] for s in row.spans if s.kind == "iban"]
+        assert found == re.findall("|".join(accounts), row.text), row.text
+
+
 def test_personal_data_equals_plain_patterns(spark, sf01):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
                 "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([ -]?[0-9])+",
