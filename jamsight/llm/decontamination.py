@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamsight.llm.batches import extend, stored
+from jamsight.llm.batches import extend, stored, text_slices
 from jamsight.sources.tables import read_table
 
 #: Bytes of benchmark text that one automaton holds.
@@ -177,6 +177,24 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFr
     return out
 
 
+def united(hits: list[dict]) -> list[tuple[int, int]]:
+    """Hit ranges in order, with those that touch or overlap made one."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted((h["start"], h["end"]) for h in hits):
+        if out and a <= out[-1][1]:
+            a, last = out.pop()
+            b = max(b, last)
+        out.append((a, b))
+    return out
+
+
+def without(text: str, hits: list[tuple[int, int]]) -> str:
+    """The text without the words of the ranges and what stands between them."""
+    spans = [m.span() for m in WORD.finditer(text)]
+    edges = [0, *(e for a, b in hits for e in (spans[a][0], spans[b - 1][1])), len(text)]
+    return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
 def remove_benchmark_passages(docs: DataFrame, items: DataFrame, width: int = 10,
                               most: float = 0.5) -> DataFrame:
     """``docs`` without the passages that benchmark items hold.
@@ -184,27 +202,26 @@ def remove_benchmark_passages(docs: DataFrame, items: DataFrame, width: int = 10
     Words hit lose their place in ``text``, with what stands between them.
     Documents of which more than ``most`` of all words are hit go as a whole.
     """
-    for part in item_blocks(items):
-        def make(part=part):
-            automaton = ItemAutomaton(part, width)
-
-            def clean(texts: pa.Array) -> list[pa.Array]:
-                counts, hits, _ = automaton.scan(texts)
-                kept, shares = texts.to_pylist(), []
-                for i, (n, found) in enumerate(zip(counts.to_pylist(), hits.to_pylist())):
-                    shares.append(sum(h["end"] - h["start"] for h in found) / max(n, 1))
-                    if found:
-                        spans = [m.span() for m in WORD.finditer(kept[i])]
-                        edges = [0, *(e for h in found for e in (spans[h["start"]][0], spans[h["end"] - 1][1])),
-                                 len(kept[i])]
-                        kept[i] = "".join(kept[i][a:b] for a, b in zip(edges[::2], edges[1::2]))
-                return [pa.array(kept, pa.string()), pa.array(shares, pa.float64())]
-
-            return clean
-
-        columns = docs.columns
-        docs = extend(docs, make, "text string, _share double").where(F.col("_share") <= most).select(*columns)
-    return docs
+    rest = [c for c in docs.columns if c != "text"]
+    found = benchmark_hits(docs.select("text", F.struct(F.lit(True).alias("_"), *[f"`{c}`" for c in rest])
+                                       .alias("_rest")), items, width).select("text", "_rest", "n_words", "hits")
+
+    def cut(batches):
+        for batch in batches:
+            for part in text_slices(batch):
+                rows, kept = [], []
+                for i, (text, n, hits) in enumerate(zip(*(part.column(c).to_pylist() for c in (
+                        "text", "n_words", "hits")))):
+                    hits = united(hits)
+                    if sum(b - a for a, b in hits) / max(n, 1) <= most:
+                        rows.append(i)
+                        kept.append(without(text, hits) if hits else text)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(kept, pa.string()), part.column("_rest").take(pa.array(rows, pa.int64()))],
+                    ["text", "_rest"])
+
+    clean = found.mapInArrow(cut, found.select("text", "_rest").schema)
+    return clean.select(*[F.col("text") if c == "text" else F.col("_rest")[c].alias(c) for c in docs.columns])
 
 
 def hit_words(hits: str = "hits"):

@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from jamsight.llm.chat_format import escape, format_chats, read_turns, unescape
-from jamsight.llm.decontamination import benchmark_hits, hit_words
+from jamsight.llm.decontamination import benchmark_hits, hit_words, remove_benchmark_passages
 from jamsight.llm.language_id import ORDER, LanguageModel, identify_languages, in_fold
 from jamsight.llm.personal_data import digits, find_personal_data, luhn, mask_personal_data, mod97, personal_data_spans
 from jamsight.llm.piece_encoding import encode_pieces
@@ -68,6 +68,19 @@ def test_benchmark_hits_match_brute_force(spark, monkeypatch):
             assert (row.n_words, row.n_hit, set(row["items"])) == (len(words), len(hit), names)
 
 
+def test_passages_are_cut_alike_for_benchmarks_of_any_size(spark, monkeypatch):
+    items = spark.createDataFrame([(1, "a b c d"), (2, "c d e f"), (3, "e f g h"), (4, "g h i j")],
+                                  "item_id long, text string")
+    texts = ["v w x y z, a b c d e f g h i j. " + "k " * 9, "v w x a b c d e f g h i j y z", "v w", None]
+    for block in (1 << 20, 9):
+        monkeypatch.setattr("jamsight.llm.decontamination.BLOCK_BYTES", block)
+        table = docs(spark, texts, hits=F.lit("own"))
+        kept = remove_benchmark_passages(table, items, width=4)
+        assert kept.columns == table.columns
+        assert {r.doc_id: (r.text, r.hits) for r in kept.collect()} == {
+            0: ("v w x y z, . " + "k " * 9, "own"), 2: ("v w", "own"), 3: (None, "own")}
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     table = spark.read.parquet(f"{sf01}/documents.parquet")
     held = in_fold(4, fold=2)
