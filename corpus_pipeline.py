@@ -27,13 +27,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near duplicates; copies with one id count as one.
+    """The first document of each group of near duplicates; different texts may share an id.
 
     Documents without an id belong to no group; equal texts among them stay once.
     """
-    first = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return (docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id is null").dropDuplicates(["text"])).select(*COLUMNS))
+    named = docs.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        named = named.withColumn("number", F.col("doc_id"))
+    else:
+        named = stored(named.dropDuplicates(["doc_id", "text"]).sort("doc_id", "text").withColumn(
+            "number", F.monotonically_increasing_id()), "numbered")
+    first = near_duplicate_groups(named.select(F.col("number").alias("doc_id"), "text")).where("kept").select(
+        F.col("doc_id").alias("number"))
+    return (named.join(first, "number", "left_semi").select(*COLUMNS)
+            .unionByName(docs.where("doc_id is null").dropDuplicates(["text"]).select(*COLUMNS)))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -33,3 +33,13 @@ def test_documents_without_any_language_label_stay(spark):
         {"lang": F.lit(None).cast("string"), "source": F.lit("x"), "n_chars": F.lit(1)})
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert {r.doc_id for r in kept.collect()} == {1, 2}
+
+
+def test_different_texts_that_share_an_id_stay(spark):
+    rows = [(1, "one text of its own"), (5, "one text of its own"), (5, "another text under that id"),
+            (5, "another text under that id"), (7, "a third text"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
+        {"lang": F.lit("en"), "source": F.lit("x"), "n_chars": F.lit(1)})
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [
+        (0, "no id"), (1, "one text of its own"), (5, "another text under that id"), (7, "a third text")]
