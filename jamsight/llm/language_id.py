@@ -109,8 +109,10 @@ def fit_languages(docs: DataFrame, rows: int = 400, text_bytes: int = 8 << 20) -
 
     The sample has at most ``rows`` whole documents of each language, those with
     the smallest hashed ids, as long as they stay within ``text_bytes`` together.
+    Documents that would take a large part of that alone come after all others.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    long = F.octet_length("text") > text_bytes // 16
+    order = Window.partitionBy("lang").orderBy(long, F.xxhash64("doc_id"), "doc_id")
     size = F.sum(F.octet_length("text")).over(order.rowsBetween(Window.unboundedPreceding, 0))
     sample = (docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows)

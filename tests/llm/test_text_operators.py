@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jamsight.llm.chat_format import escape, format_chats, read_turns, unescape
 from jamsight.llm.decontamination import benchmark_hits, hit_words, remove_benchmark_passages
-from jamsight.llm.language_id import ORDER, LanguageModel, identify_languages, in_fold
+from jamsight.llm.language_id import ORDER, LanguageModel, fit_languages, identify_languages, in_fold
 from jamsight.llm.personal_data import digits, find_personal_data, luhn, mask_personal_data, mod97, personal_data_spans
 from jamsight.llm.piece_encoding import encode_pieces
 from jamsight.llm.shards import kd_shards
@@ -94,6 +94,13 @@ def test_languages_of_held_out_documents(spark, sf01):
     assert identify_languages(table, table.limit(0)).where("lang_pred != 'und'").count() == 0
 
 
+def test_long_documents_leave_room_for_others_in_the_sample(spark):
+    texts = ["w%d" % i for i in range(20)] + ["long " * 300] * 20
+    words = fit_languages(docs(spark, texts, lang=F.lit("x")), text_bytes=1600)["x"]
+    assert set(texts[:20]) <= set(words)
+    assert fit_languages(docs(spark, texts[20:], lang=F.lit("x")), text_bytes=1000)["x"]["long"] == 300
+
+
 def test_personal_data(spark):
     # All data in these texts is made up.
     text = ("é a.b@x.example.com@y.org, @no x@y 10.1.2.3.4 999.1.1.1 card 4111 1111-1111 1111 4111111111111112 "
