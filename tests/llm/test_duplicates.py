@@ -97,6 +97,18 @@ def test_near_duplicates_match_brute_force(spark, request, documents, width, blo
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_pairs_among_many_loosely_similar_documents(spark, monkeypatch):
+    monkeypatch.setattr("jamsight.llm.near_documents.CROWD", 60)
+    monkeypatch.setattr("jamsight.llm.near_documents.BLOCK_SHINGLES", 20_000)
+    # Made-up documents: each has 200 words of a pool of 350, and shares 182 of them with its partner.
+    docs = spark.range(6000).selectExpr("id", """transform(array_sort(transform(sequence(1, 350),
+        i -> struct(xxhash64(id % 3000, i) as place, i as word))), w -> concat('w', w.word)) as pool""").selectExpr(
+        "id as doc_id", """concat_ws(' ', slice(pool, 1, 182),
+        slice(pool, int(183 + 18 * (id div 3000)), 18)) as text""").repartition(4)
+    got = near_duplicate_groups(docs, width=1)
+    assert got.where("component_id != doc_id % 3000").count() == 0
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b c"), (None, "a b c"), (4, "a b c"), (4, "a b c"), (9, None), (2, "a b c")]
     got = sorted(near_duplicate_groups(table(spark, rows)).select("doc_id", "component_id", "kept").collect(),
