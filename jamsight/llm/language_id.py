@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamsight.llm.batches import extend
+from jamsight.session import small
 from jamsight.sources.tables import read_table
 
 ORDER, DIGIT = 4, 257
@@ -46,9 +47,14 @@ class ContextTree:
     def __init__(self, words: Counter[str]):
         codes, begins = gram_codes(list(words))
         weight = np.repeat(np.fromiter(words.values(), np.int64, len(words)), np.diff([*begins, len(codes)]))
-        shorter = [(codes % DIGIT ** (k + 1), codes >= DIGIT ** k) for k in range(ORDER + 1)]
-        self.grams, at = np.unique(np.concatenate([c[known] for c, known in shorter]), return_inverse=True)
-        seen = np.bincount(at, np.concatenate([weight[known] for _, known in shorter]))
+        grams, seen = [], []
+        # Codes of longer grams are larger numbers, so the parts are in order together.
+        for k in range(ORDER + 1):
+            known = codes >= DIGIT ** k
+            part, at = np.unique(codes[known] % DIGIT ** (k + 1), return_inverse=True)
+            grams.append(part)
+            seen.append(np.bincount(at, weight[known], len(part)))
+        self.grams, seen = np.concatenate(grams), np.concatenate(seen)
         self.contexts, at, kinds = np.unique(self.grams // DIGIT, return_inverse=True, return_counts=True)
         total = np.bincount(at, seen) + kinds
         self.bits, self.escapes = -np.log2(seen / total[at]), -np.log2(kinds / total)
@@ -87,7 +93,7 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> list[pa.Array]:
         lowered = [(t or "").lower() for t in texts.to_pylist()]
-        split = [t.split() if t.islower() or any(map(str.isalpha, t)) else [] for t in lowered]
+        split = [t.split() if any(map(str.isalpha, t)) else [] for t in lowered]
         words = list(set().union(*split))
         row = dict(zip(words, range(len(words))))
         bits = self.word_bits(words) if words and self.trees else None
@@ -110,13 +116,18 @@ def fit_languages(docs: DataFrame, rows: int = 400, text_bytes: int = 8 << 20) -
     The sample has at most ``rows`` whole documents of each language, those with
     the smallest hashed ids, as long as they stay within ``text_bytes`` together.
     Documents that would take a large part of that alone come after all others.
+    They are chosen by id and size; only then are their texts fetched, each
+    distinct row once.
     """
-    long = F.octet_length("text") > text_bytes // 16
-    order = Window.partitionBy("lang").orderBy(long, F.xxhash64("doc_id"), "doc_id")
-    size = F.sum(F.octet_length("text")).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    sample = (docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    labelled = docs.where("lang is not null and text is not null").select(
+        "doc_id", "lang", "text", F.xxhash64("doc_id", "lang", "text").alias("row"))
+    order = Window.partitionBy("lang").orderBy(F.col("size") > text_bytes // 16, F.xxhash64("doc_id"), "doc_id", "row")
+    total = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    chosen = (labelled.select("doc_id", "lang", "row", F.octet_length("text").alias("size"))
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows)
-              .withColumn("size", size).where((F.col("size") <= text_bytes) | (F.col("rank") == 1)))
+              .withColumn("total", total).where((F.col("total") <= text_bytes) | (F.col("rank") == 1))
+              .select("row").distinct())
+    sample = labelled.join(small(chosen), "row", "left_semi").dropDuplicates(["row"])
     words: dict[str, Counter[str]] = {}
     for row in sample.select("lang", "text").toLocalIterator():
         words.setdefault(row.lang, Counter()).update(row.text.lower().split())
@@ -127,10 +138,12 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, keep_text: bool = T
     """``docs`` with lang_pred and score, the predicted language's share of probability.
 
     Reads nothing but the text.  Texts that are null or have no letter are
-    ``und`` with score 0, and so is everything if no labelled text exists.
+    ``und`` with score 0, and so is everything if no labelled text exists.  Of
+    languages that code a text equally well, the first by name is predicted.
+    The model is fitted once, by the session, and travels with the tasks.
     """
-    words = fit_languages(labelled)
-    return extend(docs, lambda: LanguageModel(words).predict, FIELDS, drop=() if keep_text else ("text",))
+    model = LanguageModel(fit_languages(labelled))
+    return extend(docs, lambda: model.predict, FIELDS, drop=() if keep_text else ("text",))
 
 
 def in_fold(folds: int, *, fold: int):

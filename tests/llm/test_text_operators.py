@@ -200,3 +200,14 @@ def test_code_lengths_follow_contexts_and_escapes():
     tried = ["der", "diese", "zebra", "é", "en", "e" * 9]
     want = [sum(bits(words, f" {w} ".encode(), i) for i in range(1, len(w.encode()) + 2)) for w in tried]
     assert np.allclose(model.word_bits(tried)[:, 0], want)
+
+
+def test_languages_of_odd_texts_and_tables(spark):
+    # Made-up texts: symbols that are not letters, a tie between languages and a very long text.
+    labelled = docs(spark, ["uno dos tres", "uno dos tres"], lang=F.when(F.col("doc_id") == 0, "b").otherwise("a"))
+    texts = [None, "", "ⓐⓑ", "ⅷ 12", "dos", "tres uno " * 200_000]
+    got = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(docs(spark, texts), labelled).collect()}
+    assert [got[i][0] for i in range(len(texts))] == ["und"] * 4 + ["a"] * 2
+    assert got[0][1] == 0 and got[4][1] == 0.5
+    assert identify_languages(docs(spark, texts).limit(0), labelled).count() == 0
+    assert identify_languages(docs(spark, texts), labelled.limit(0)).where("lang_pred = 'und'").count() == len(texts)
