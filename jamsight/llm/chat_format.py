@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import groupby
 from math import ceil
 
 import pyarrow as pa
@@ -51,11 +52,14 @@ class PartVisitor:
         self.pieces.append(text)
         self.length += len(text)
 
-    def visit(self, part: dict) -> None:
-        if part["type"] in self.TOKENS:
-            self.visit_attachment(part)
-        else:
-            self.write(escape(part["text"] or ""))
+    def visit(self, parts: list[dict]) -> None:
+        """Neighbouring texts are escaped as one, so no control string can arise between them."""
+        for attached, run in groupby(parts, lambda part: part["type"] in self.TOKENS):
+            if attached:
+                for part in run:
+                    self.visit_attachment(part)
+            else:
+                self.write(escape("".join(part["text"] or "" for part in run)))
 
     def visit_attachment(self, part: dict) -> None:
         tokens = max(1, ceil((part["size"] or 0) * self.TOKENS[part["type"]]))
@@ -69,8 +73,7 @@ def format_conversation(turns: list[dict]) -> tuple[str, list[dict], list[dict]]
     for turn in turns:
         visitor.write(TURN + escape(turn["role"] or "") + SAYS)
         start = visitor.length
-        for part in turn["parts"] or ():
-            visitor.visit(part)
+        visitor.visit(turn["parts"] or [])
         if turn["role"] == "assistant":
             loss.append({"start": start, "end": visitor.length})
         visitor.write(END)
