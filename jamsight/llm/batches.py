@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,3 +57,27 @@ def stored(df: DataFrame, name: str = "llm") -> DataFrame:
     path = fresh_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class ChunkTable(dict):
+    """What a function computes for distinct chunks of text; each is computed once while it is kept.
+
+    ``compute`` gives one value per chunk of a list.  When entries of ``cost``
+    bytes each and their chunks would take more than ``room`` bytes, earlier
+    ones are forgotten.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], cost: int = 180, room: int = 80 << 20):
+        super().__init__()
+        self.compute, self.cost, self.room, self.taken = compute, cost, room, 0
+
+    def learn(self, chunks: set[str]) -> None:
+        """Makes sure that the table holds all of ``chunks``."""
+        new = list(chunks - self.keys())
+        size = sum(map(len, new)) + self.cost * len(new)
+        if self and self.taken + size > self.room:
+            self.clear()
+            self.taken = 0
+            return self.learn(chunks)
+        self.taken += size
+        self.update(zip(new, self.compute(new)))
