@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from jamsight.session import fresh_path
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -25,6 +27,15 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system; Python workers live on after a task and would keep it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def extend(df: DataFrame, make: Callable, fields: str, column: str = "text",
            drop: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the columns that a Python function derives from a text column.
@@ -46,6 +57,8 @@ def extend(df: DataFrame, make: Callable, fields: str, column: str = "text",
             for part in text_slices(batch, column):
                 yield pa.RecordBatch.from_arrays(
                     [part.column(n) for n in names] + derive(part.column(column)), names + added)
+        del derive
+        release_memory()
 
     schema = StructType([StructField(f.name, f.dataType) for f in keep] + list(fields))
     return df.mapInArrow(run, schema)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -28,7 +29,7 @@ from jamsight.llm.batches import ChunkTable, extend, stored
 from jamsight.sources.tables import read_table
 
 #: No token of either vocabulary goes on past a space that follows a character.
-CUT = regex.compile(r"(?<=\S)(?= )")
+CUT, RUN = regex.compile(r"(?<=\S) "), re.compile(r"(?:\A|\s) ")
 FIELDS = ("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary,"
           " block long, pairs array<struct<pair:long,n:long>>")
 
@@ -84,6 +85,8 @@ class TokenAligner:
     """Aligns the tokens of texts under a byte-level and a SentencePiece vocabulary."""
 
     def __init__(self, byte_file: str, piece_model: bytes):
+        # Tasks share the machine's cores already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.a = Tokenizer.from_str(byte_file)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
@@ -102,17 +105,17 @@ class TokenAligner:
         digits = np.array([str(i).encode() for i in range(most)])
         self.digits = np.zeros((most, digits.itemsize + 1), dtype=np.uint8)
         self.digits[:, :-1] = digits.view(np.uint8).reshape(most, -1)
-        self.table = ChunkTable(self.encode_chunks, cost=260, room=120 << 20)
+        self.table = ChunkTable(self.encode_chunks, cost=230, room=100 << 20)
         self.block = TaskContext.get().partitionId() << 32 if TaskContext.get() else 0
 
     def encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
-        """How many ids of A a chunk has, these ids and those of B; nothing if B alters the chunk."""
-        first = self.a.encode_batch_fast(chunks, add_special_tokens=False)
-        # The library puts a marker before what it encodes, in place of the chunk's first space.
-        second = self.b.encode([c[1:] for c in chunks], num_threads=1)
-        for chunk, a, b in zip(chunks, first, second):
+        """For each chunk after a space: how many ids A gives, these ids and those of B; nothing if B alters it."""
+        marked = [" " + c for c in chunks]
+        first = self.a.encode_batch_fast(marked, add_special_tokens=False)
+        # The library puts the first space before what it encodes by itself.
+        for text, a, b in zip(marked, first, self.b.encode(chunks, num_threads=1)):
             b = b or self.marker
-            same = b"".join([self.b_bytes[i] for i in b]) == chunk.encode()
+            same = b"".join([self.b_bytes[i] for i in b]) == text.encode()
             yield array("I", [len(a), *a.ids, *b]).tobytes() if same else b""
 
     def groups(self, a: np.ndarray, b: np.ndarray, found: Overlaps, ends: np.ndarray) -> Iterator[bytes]:
@@ -135,7 +138,7 @@ class TokenAligner:
 
     def describe(self, texts: pa.Array) -> list[pa.Array]:
         """The columns of FIELDS; the first text of a slice carries the slice's pair counts."""
-        split = [CUT.split(" " + t) if t else [] for t in texts.to_pylist()]
+        split = [[] if not t else CUT.split(t) if RUN.search(t) else t.split(" ") for t in texts.to_pylist()]
         self.table.learn(set().union(*split))
         parts = [[self.table[c] for c in chunks] for chunks in split]
         used = [i for i, own in enumerate(parts) if own and all(own)]
