@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER_ASCII = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], dtype=np.uint8)
 
@@ -29,17 +29,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
-_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """base**0 to base**(n - 1)."""
-    known = _powers.get(int(base))
-    if known is None or len(known) < n:
-        known = np.full(max(n, CHUNK_BYTES), base, dtype=np.uint64)
-        known[0] = 1
-        _powers[int(base)] = known = np.cumprod(known)
-    return known[:n]
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps)
 
 
 class Words(NamedTuple):
