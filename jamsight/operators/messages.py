@@ -37,11 +37,20 @@ def parse_messages(raw: DataFrame, value_col: str = "value") -> DataFrame:
     The JSON text is parsed once into ``_j``; the typed fields are derived
     from it in one projection, and the reason from those fields in the next.
     The parser stops at the end of a first value, so the text is parsed as the
-    only element of a list: whatever follows an object then shows.
+    only element of a list, and a key that no message can know follows the
+    list.  Text after an object, or text that closes the list itself, then shows.
     """
     whole = F.col("_j")
     j = F.get(whole.getField("m"), F.lit(0))
-    text = F.concat(F.lit('{"m":['), F.col(value_col), F.lit("]}"))
+    mark = F.md5(value_col)
+
+    def wrapped(value: Column) -> Column:
+        return F.concat(F.lit('{"m":['), value, F.lit('],"'), mark, F.lit('":0}'))
+
+    text = wrapped(F.col(value_col))
+    # Listing keys fails on the literals that stand for numbers without a value.
+    keys = F.coalesce(F.json_object_keys(text), F.json_object_keys(
+        wrapped(F.regexp_replace(value_col, "[-+]?(NaN|Infinity|INF)", "0"))))
     parsed = (raw.withColumn("_j", F.from_json(text, _SCHEMA, _OPTIONS))
               .withColumn("_street_type", F.schema_of_variant(j.getField("Street")))
               .withColumn("street", F.try_variant_get(j.getField("Street"), "$", "string"))
@@ -49,8 +58,8 @@ def parse_messages(raw: DataFrame, value_col: str = "value") -> DataFrame:
               .withColumn("lat", variant_to_double(j.getField("Start_Lat")))
               .withColumn("lng", variant_to_double(j.getField("Start_Lng")))
               .withColumn("visibility", variant_to_double(j.getField("Visibility"))))
-    reason = (F.when(j.isNull() | whole.getField(_CORRUPT).isNotNull() | (F.size(whole.getField("m")) != 1),
-                     F.lit("not_json"))
+    reason = (F.when(j.isNull() | whole.getField(_CORRUPT).isNotNull() | (F.size(whole.getField("m")) != 1)
+                     | (keys != F.array(F.lit("m"), mark)), F.lit("not_json"))
               .when(F.coalesce(F.col("_street_type"), F.lit("")) != "STRING", F.lit("bad_street"))
               .when(F.col("severity").isNull() | F.col("lat").isNull() | F.col("lng").isNull(),
                     F.lit("bad_number")))

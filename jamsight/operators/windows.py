@@ -50,15 +50,15 @@ def window_street_totals(events: DataFrame, window: str = DEFAULT_WINDOW,
                  F.min(ts_col).alias("first_seen"), *also))
 
 
-def street_load(formula: str) -> Column:
+def street_load(formula: str, severity_sum="severity_sum", event_count="event_count") -> Column:
     """The window load of a street under a model's load formula.
 
     ``sum`` is the severity sum; ``log_weighted`` is the training-side figure,
     mean severity squared times ln(1 + count).
     """
+    total, count = (F.col(c) if isinstance(c, str) else c for c in (severity_sum, event_count))
     if formula == "sum":
-        return F.col("severity_sum")
+        return total
     if formula == "log_weighted":
-        mean = F.col("severity_sum") / F.col("event_count")
-        return F.pow(mean, 2) * F.log1p(F.col("event_count"))
+        return F.pow(total / count, 2) * F.log1p(count)
     raise ValueError(f"unknown load formula {formula!r}")

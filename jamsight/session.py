@@ -55,6 +55,18 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def use_durable_state(spark: SparkSession) -> None:
+    """Keeps the state of streams started from now on in RocksDB, with small checkpoints of what changed.
+
+    State may then exceed the executors' memory.  Streams with a checkpoint go
+    on with the kind of state that they have.
+    """
+    store = "spark.sql.streaming.stateStore"
+    spark.conf.set(f"{store}.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set(f"{store}.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list:
     """Paths that match a glob pattern on its file system; none if nothing does."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)

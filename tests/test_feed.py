@@ -153,3 +153,16 @@ def test_text_around_an_object_is_not_json(spark):
     reasons = {r.value: r.reason for r in parse_messages(rows).collect()}
     assert reasons[good] is None and reasons[" " + good + "\n"] is None
     assert {reasons[v] for v in bad} == {"not_json"}
+
+
+def test_text_that_closes_the_wrapping_list_is_not_json(spark):
+    from jamsight.operators.messages import parse_messages
+
+    # Made-up messages that try to pass for a whole object by what follows it.
+    good = '{"Street": "A", "Severity": 2, "Start_Lat": 1.5, "Start_Lng": 2, "x": {"y": ["]}"]}}'
+    nan = good.replace("1.5", "NaN")
+    bad = [v + tail for v in (good, nan) for tail in (']}', ']} junk', '],"x":[1', '],"m":[' + good, ']} {"m":[')]
+    rows = spark.createDataFrame([(v,) for v in [good, nan, *bad]], "value string")
+    reasons = {r.value: r.reason for r in parse_messages(rows).collect()}
+    assert (reasons[good], reasons[nan]) == (None, "bad_number")
+    assert {reasons[v] for v in bad} == {"not_json"}
