@@ -1,6 +1,6 @@
 """1-D k-means fitted separately for many groups (for example one model per state).
 
-Each group starts from the best split of a histogram of its values.  All groups
+Each group starts from the best split of a histogram that is finer where values crowd.  All groups
 advance together: each step joins the points to the current centroids of their
 group, assigns, and aggregates by (group, run, cluster).  The centroid table has
 groups x runs rows; Spark broadcasts it only when its measured size
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from jamsight.session import work_dir
 
-BINS = 800
+BINS = 1500
+#: Squared distances inside bins, as a share of a split's cost: (1 + 2 * sqrt(INSIDE)) ** 2 < 1.01.
+INSIDE = 6e-6
 
 
 def _nearest(z, cents_col, k):
@@ -23,53 +25,100 @@ def _nearest(z, cents_col, k):
     return F.array_min(F.array(*cands)).getField("i")
 
 
-def best_split(values: np.ndarray, counts: np.ndarray, k: int) -> np.ndarray:
-    """Means of the k runs of sorted values with the least squared distance to their means."""
-    n, s, q = (np.concatenate(([0.0], np.cumsum(c))) for c in (counts, counts * values, counts * values ** 2))
-    size = n[None, :] - n[:, None]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        cost = q[None, :] - q[:, None] - (s[None, :] - s[:, None]) ** 2 / size
-    cost[size <= 0] = np.inf
-    least, cuts = cost[0], []
+def best_split(values: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, float]:
+    """Means of the k runs of sorted values with the least squared distance to their means, and that distance.
+
+    The best start of the last run never moves back as more values are added,
+    so each half of the values needs to look at its own part of the starts only.
+    """
+    # Far outliers would drown the distances between close values in double precision.
+    values = (values - (middle := np.average(values, weights=counts))).astype(np.longdouble)
+    n, s, q = (np.concatenate(([0], np.cumsum(c))) for c in (counts, counts * values, counts * values ** 2))
+
+    def cost(start, end):
+        return np.maximum(q[end] - q[start] - (s[end] - s[start]) ** 2 / (n[end] - n[start]), 0)
+
+    size = len(values)
+    least = np.concatenate(([np.inf], cost(0, np.arange(1, size + 1))))
+    cuts = []
     for _ in range(k - 1):
-        total = least[:, None] + cost
-        cuts.append(total.argmin(axis=0))
-        least = total.min(axis=0)
-    edges = [len(values)]
+        best, cut = np.full(size + 1, np.inf), np.zeros(size + 1, dtype=int)
+        spans = [(1, size, 0, size)]
+        while spans:
+            low, high, first, last = spans.pop()
+            if low > high:
+                continue
+            end = (low + high) // 2
+            starts = np.arange(first, min(last, end - 1) + 1)
+            total = least[starts] + cost(starts, end)
+            at = int(total.argmin())
+            best[end], cut[end] = total[at], starts[at]
+            spans += [(low, end - 1, first, starts[at]), (end + 1, high, starts[at], last)]
+        least = best
+        cuts.append(cut)
+    edges = [size]
     for cut in reversed(cuts):
         edges.append(int(cut[edges[-1]]))
     edges = np.array([0, *reversed(edges)])
-    return (s[edges[1:]] - s[edges[:-1]]) / (n[edges[1:]] - n[edges[:-1]])
+    means = (s[edges[1:]] - s[edges[:-1]]) / (n[edges[1:]] - n[edges[:-1]])
+    return (middle + means).astype(float), float(least[size])
 
 
-def grouped_seeds(points: DataFrame, group: str, k: int = 3) -> DataFrame:
-    """Per group, the centres of the best k-way split of a histogram of its z values.
+def crowded_bins(rows: pd.DataFrame, cost: float) -> list[dict]:
+    """Bins to divide, and into how many, so that the distances inside bins hardly count against ``cost``."""
+    inside = np.where(rows["least"] < rows["most"], rows["inside"], 0.0)
+    room = INSIDE * cost
+    if inside.sum() <= room:
+        return []
+    share = room / len(rows)
+    divide = inside > share
+    parts = np.sqrt(inside[divide] / share) if share else np.full(divide.sum(), np.inf)
+    parts = np.clip(np.ceil(parts), 2, max(2, BINS // divide.sum()))
+    return [{"bin": int(b), "parts": int(p)} for b, p in zip(rows["bin"][divide], parts)]
+
 
-    The histogram has at most ``BINS`` bins between the group's extremes, each
-    with its count and mean, so its size does not grow with the group.  Groups
-    with fewer than k distinct values get no seeds.
+def grouped_seeds(points: DataFrame, group: str, k: int = 3) -> DataFrame:
+    """Per group, the centres of the best k-way split of its z values, to within one per cent of the cost.
+
+    Values are counted in up to ``BINS`` bins between their extremes.  Where
+    values crowd in few bins, for example beside far outliers, these bins are
+    divided again, until the squared distances inside all bins are at most
+    ``INSIDE`` of the cost of the split.  Replacing values by the means of their
+    bins then changes the root of any split's cost by a factor of at most
+    1 +- sqrt(INSIDE), which keeps the result within one per cent of the best.  Only
+    values of crowded bins are read again, and the tables of bins stay small.
+    Groups with fewer than k distinct values get no seeds.
     """
-    ends = points.groupBy(group).agg(F.min("z").alias("lo"), F.max("z").alias("hi"))
-    width = F.greatest(F.col("hi") - F.col("lo"), F.lit(1e-300))
-    bins = (points.select(group, "z").join(ends, group)
-            .groupBy(group, F.floor((F.col("z") - F.col("lo")) / width * (BINS - 1)).alias("bin"))
-            .agg(F.avg("z").alias("z"), F.count(F.lit(1)).cast("double").alias("n"),
-                 F.min("z").alias("least"), F.max("z").alias("most")))
+    work_dir(points.sparkSession)
+    kind = dict(points.dtypes)[group]
+    fields = f"`{group}` {kind}, run int, cents array<double>, crowded array<struct<bin:long,parts:int>>"
 
     def split(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("z")
-        if len(rows) >= k:
-            cents = best_split(rows["z"].to_numpy(), rows["n"].to_numpy(), k)
-        else:
-            # Far outliers push the rest into one bin; its ends and mean still differ.
-            known = np.unique(rows[["least", "z", "most"]].to_numpy())
-            if len(known) < k:
-                return pd.DataFrame({group: [], "run": [], "cents": []}, dtype=object)
-            cents = best_split(known, np.ones(len(known)), k)
-        return pd.DataFrame({group: rows[group].iloc[:1], "run": [0], "cents": [cents.tolist()]})
-
-    kind = dict(points.dtypes)[group]
-    return bins.groupBy(group).applyInPandas(split, f"`{group}` {kind}, run int, cents array<double>")
+        rows = rows.sort_values("z").reset_index(drop=True)
+        cents, cost = (best_split(rows["z"].to_numpy(), rows["n"].to_numpy(), k) if len(rows) >= k else (None, 0.0))
+        return pd.DataFrame({group: rows[group].iloc[:1], "run": [0], "cents": [cents],
+                             "crowded": [crowded_bins(rows, cost)]})
+
+    rows = points.select(group, "z", F.lit(0).cast("long").alias("bin"), F.lit(BINS).alias("parts"))
+    kept, first = None, 0
+    while True:
+        ends = rows.groupBy(group, "bin").agg(F.min("z").alias("lo"), F.max("z").alias("hi"))
+        width = F.greatest(F.col("hi") - F.col("lo"), F.lit(1e-300))
+        place = F.least(F.floor((F.col("z") - F.col("lo")) / width * F.col("parts")), F.col("parts") - 1)
+        # Bins of each pass have numbers of their own.
+        rows = rows.join(ends, [group, "bin"]).select(
+            group, "z", (F.lit(first) + F.pmod(F.xxhash64("bin", place), F.lit(1 << 52))).alias("bin"))
+        first += 1 << 52
+        bins = rows.groupBy(group, "bin").agg(
+            F.avg("z").alias("z"), F.count(F.lit(1)).cast("double").alias("n"), F.min("z").alias("least"),
+            F.max("z").alias("most"), (F.var_pop("z") * F.count(F.lit(1))).alias("inside")).checkpoint()
+        bins = bins if kept is None else kept.unionByName(bins)
+        seeds = bins.groupBy(group).applyInPandas(split, fields).checkpoint()
+        crowded = seeds.select(group, F.inline("crowded"))
+        if crowded.isEmpty():
+            return seeds.where("cents is not null").drop("crowded")
+        kept = bins.join(crowded, [group, "bin"], "left_anti")
+        rows = rows.join(crowded, [group, "bin"])
 
 
 def grouped_lloyd(points: DataFrame, seeds: DataFrame, group: str, k: int = 3,
