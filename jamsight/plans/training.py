@@ -12,9 +12,11 @@ from jamsight.functions.sampling import sample_hash
 from jamsight.operators import reports as rep
 from jamsight.operators import training as tr
 from jamsight.operators.grouped_kmeans import grouped_lloyd, grouped_seeds
+from jamsight.operators.messages import decode_messages
 from jamsight.operators.order_stats import first_rows
 from jamsight.operators.scoring import (LEVELS, ModelBundle, ModelError, UNKNOWN, Cluster,
                                         apply_model, load_model)
+from jamsight.operators.windows import window_street_totals, with_buckets
 from jamsight.plans.landing import scan_lines
 from jamsight.plans.sampling import SAMPLE_SIZE, SEED
 from jamsight.session import fresh_path
@@ -112,6 +114,22 @@ def fit_kmeans_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "level string, centroid double, streets bigint, cost double")
 
 
+def fit_levels(loads: DataFrame, load_formula: str, method: str = "split") -> ModelBundle:
+    """The three-level model of the values of ``load``, each row with one vote."""
+    n, mean, scale = tr.fit_scaler(loads)
+    if not n:
+        raise ModelError("no loads to train on")
+    points = tr.standardized(loads, mean, scale).select("z").persist()
+    try:
+        res = fit_kmeans(points, method)
+    finally:
+        points.unpersist()
+    labels = tr.label_order(res.centroids)
+    clusters = tuple(Cluster(i, float(c), labels[i]) for i, c in enumerate(res.centroids))
+    return ModelBundle(clusters=clusters, mean=float(mean), scale=float(scale), load_formula=load_formula,
+                       extra={"loads": n})
+
+
 def train_model(spark: SparkSession, rows: DataFrame, method: str = "split") -> ModelBundle:
     """Fit the three-level model on training rows: log-weighted loads, scaler, k-means.
 
@@ -119,21 +137,11 @@ def train_model(spark: SparkSession, rows: DataFrame, method: str = "split") ->
     """
     profile = tr.street_profile(rows).persist()
     try:
-        n, mean, scale = tr.fit_scaler(profile)
-        if not n:
-            raise ModelError("no training rows")
-        used = profile.agg(F.sum("report_count")).first()[0]
-        points = tr.standardized(profile, mean, scale).select("z").persist()
-        try:
-            res = fit_kmeans(points, method)
-        finally:
-            points.unpersist()
+        bundle = fit_levels(profile, "log_weighted", method)
+        bundle.extra["rows"] = profile.agg(F.sum("report_count")).first()[0]
     finally:
         profile.unpersist()
-    labels = tr.label_order(res.centroids)
-    clusters = tuple(Cluster(i, float(c), labels[i]) for i, c in enumerate(res.centroids))
-    return ModelBundle(clusters=clusters, mean=float(mean), scale=float(scale),
-                       load_formula="log_weighted", extra={"rows": used})
+    return bundle
 
 
 def bundle_frame(spark: SparkSession, bundle: ModelBundle) -> DataFrame:
@@ -190,47 +198,72 @@ def store_trained_model(spark: SparkSession, rows: DataFrame, model_path: str, m
     return bundle
 
 
-def _stored_clusters(spark: SparkSession, path: str, bundle: ModelBundle, rows_name: str) -> DataFrame:
+def _stored_clusters(spark: SparkSession, path: str, rows: int, rows_name: str) -> DataFrame:
     """The written model table, with the number of rows it was fitted on."""
     return spark.read.parquet(path).select(
         "cluster", "centroid", "level", F.col("scaler_mean").alias("mean"), F.col("scaler_scale").alias("scale"),
-        "load_formula", F.lit(bundle.extra["rows"]).cast("long").alias(rows_name))
+        "load_formula", F.lit(rows).cast("long").alias(rows_name))
 
 
 def train_on_fixed_sample(spark: SparkSession, tables_dir: str, n: int = SAMPLE_SIZE) -> DataFrame:
     """A model fitted on ``n`` repeatably drawn history rows, so its cost stays the same as history grows."""
     path = fresh_path(spark, "sample-model")
     bundle = store_trained_model(spark, _training_rows(spark, tables_dir), path, sample_size=n)
-    return _stored_clusters(spark, path, bundle, "sample_rows")
+    return _stored_clusters(spark, path, bundle.extra["rows"], "sample_rows")
 
 
 def train_from_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A model fitted on landed CSV exports, without loading them into the history."""
     path = fresh_path(spark, "csv-model")
     bundle = store_trained_model(spark, csv_training_rows(tables.csv_lines(spark, tables_dir)), path)
-    return _stored_clusters(spark, path, bundle, "training_rows")
+    return _stored_clusters(spark, path, bundle.extra["rows"], "training_rows")
 
 
-def train_models_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A separate three-level model per state; states with under three distinct loads get none."""
-    rows = _training_rows(spark, tables_dir, extra=("state",)).filter(F.col("state").isNotNull())
-    profile = (rows.groupBy("state", "street")
-               .agg(F.avg("severity").alias("avg_severity"), F.count(F.lit(1)).alias("n"))
-               .withColumn("load", F.pow("avg_severity", 2) * F.log1p("n")))
+def train_on_window_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A model fitted on the loads that the live job computes, stored like the other models.
+
+    Live windows are scored by their severity sums, so levels learned from these
+    sums fit them, while the history's street loads are on another scale.
+    """
+    totals = window_street_totals(with_buckets(decode_messages(tables.messages(spark, tables_dir)))).select(
+        F.col("severity_sum").alias("load")).persist()
+    path = fresh_path(spark, "window-model")
+    try:
+        bundle = fit_levels(totals, "sum")
+    finally:
+        totals.unpersist()
+    write_model(spark, bundle, path)
+    return _stored_clusters(spark, path, bundle.extra["loads"], "loads")
+
+
+def grouped_models(profiles: DataFrame, group: str) -> DataFrame:
+    """A three-level model for every group of street profiles (group, street, load), all fitted together.
+
+    One row per group and level, with centroid, mean, scale and the streets of
+    the level.  Groups with fewer than three distinct loads get none.
+    """
     sd = F.stddev_pop("load")
-    scalers = (profile.groupBy("state")
+    scalers = (profiles.groupBy(group)
                .agg(F.avg("load").alias("mean"),
                     F.when((sd == 0) | sd.isNull(), F.lit(1.0)).otherwise(sd).alias("scale"),
                     F.count_distinct("load").alias("_distinct")))
-    points = (profile.join(scalers.filter(F.col("_distinct") >= 3), "state")
+    points = (profiles.join(scalers.filter(F.col("_distinct") >= 3), group)
               .withColumn("z", (F.col("load") - F.col("mean")) / F.col("scale"))
-              .select("state", "z")).persist()
-    seeds = grouped_seeds(points, "state")
-    best = grouped_lloyd(points, seeds, "state")
-    w = Window.partitionBy("state").orderBy("centroid", "cluster")
+              .select(group, "z")).persist()
+    best = grouped_lloyd(points, grouped_seeds(points, group), group)
+    w = Window.partitionBy(group).orderBy("centroid", "cluster")
     levels = F.element_at(F.array(*[F.lit(x) for x in LEVELS]), F.row_number().over(w))
-    return (best.withColumn("level", levels).join(scalers, "state")
-            .select("state", "level", "centroid", "mean", "scale", "streets"))
+    return (best.withColumn("level", levels).join(scalers, group)
+            .select(group, "level", "centroid", "mean", "scale", "streets"))
+
+
+def train_models_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A separate three-level model per state; states with under three distinct loads get none."""
+    rows = _training_rows(spark, tables_dir, extra=("state",)).filter(F.col("state").isNotNull())
+    profile = (rows.groupBy("state", "street")
+               .agg(F.avg("severity").alias("avg_severity"), F.count(F.lit(1)).alias("n"))
+               .withColumn("load", F.pow("avg_severity", 2) * F.log1p("n")))
+    return grouped_models(profile, "state")
 
 
 def label_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
