@@ -96,3 +96,32 @@ def first_rows(df: DataFrame, key: str, tiebreak, n: int) -> DataFrame:
     need = n - below.count()
     ties = df.filter(F.col(key) == F.lit(cutoff)).orderBy(*tiebreak).limit(need)
     return below.unionByName(ties)
+
+
+def first_by_hash(df: DataFrame, key: str, tiebreak, n: int, span: int = 1 << 32) -> DataFrame:
+    """``first_rows`` for a hash spread evenly over 0 to ``span``, in three passes for any ``n``.
+
+    The n-th key lies near its share of the span.  One pass counts the rows
+    below that place and the few keys around it, which gives the exact cutoff.
+    Should it lie outside, as with very many rows of one key, the general search finds it.
+    """
+    total = df.count()
+    if n <= 0 or n >= total:
+        return df if n > 0 else df.limit(0)
+    slack = 8 * math.sqrt(n) + 50
+    low, high = (int((n + d) / total * span) for d in (-slack, slack))
+    near = F.when(F.col(key) >= F.lit(low), F.col(key)).alias("near")
+    counts = df.where(F.col(key) < F.lit(high)).groupBy(near).count().orderBy(F.asc_nulls_first("near")).collect()
+    below = 0
+    for cutoff, rows in counts:
+        if below + rows >= n:
+            break
+        below += rows
+    else:
+        cutoff = None
+    if cutoff is None:
+        return first_rows(df, key, tiebreak, n)
+    if below + rows == n:
+        return df.where(F.col(key) <= F.lit(cutoff))
+    ties = df.where(F.col(key) == F.lit(cutoff)).orderBy(*tiebreak).limit(n - below)
+    return df.where(F.col(key) < F.lit(cutoff)).unionByName(ties)

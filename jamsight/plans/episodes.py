@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jamsight.functions.timeparts import utc_date
+from jamsight.functions.timeparts import utc_date, utc_month
 from jamsight.operators import reports as rep
 from jamsight.plans.sqlparts import not_nan, street_ok
 from jamsight.sources import tables
@@ -45,6 +45,17 @@ def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
         *PLACE, "episode_start", "episode_end", "reports", "max_severity")
 
 
+def episode_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Episodes and their hours per place and UTC month, ranked within the month by time lost."""
+    length = F.unix_micros("episode_end") - F.unix_micros("episode_start")
+    totals = congestion_episodes(spark, tables_dir).groupBy(
+        *PLACE, utc_month(F.col("episode_start")).alias("month")).agg(
+        F.count("*").alias("episodes"), F.sum(length).alias("_time"))
+    most = Window.partitionBy("month").orderBy(F.desc("_time"))
+    return totals.select(*PLACE, "month", "episodes", (F.col("_time") / 3_600_000_000).alias("hours"),
+                         F.rank().over(most).alias("rank"))
+
+
 # Reference SQL (DuckDB): one pass over all reports of a place.
 EPISODES_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (report_id) * FROM congestion_reports),
@@ -57,3 +68,9 @@ e AS (SELECT *, sum((NOT joined)::INTEGER) OVER (PARTITION BY state, city, stree
 SELECT state, city, street, min(start_time) AS episode_start, max(end_time) AS episode_end,
        count(*) AS reports, max(severity) AS max_severity
 FROM e GROUP BY state, city, street, episode"""
+
+EPISODE_LEVELS_SQL = f"""
+WITH t AS (SELECT state, city, street, date_trunc('month', episode_start)::DATE AS month, count(*) AS episodes,
+                  sum(epoch_us(episode_end) - epoch_us(episode_start)) AS lost FROM ({EPISODES_SQL}) GROUP BY ALL)
+SELECT state, city, street, month, episodes, lost / 3600000000 AS hours,
+       rank() OVER (PARTITION BY month ORDER BY lost DESC)::INTEGER AS rank FROM t"""

@@ -3,9 +3,8 @@
 Sampling keys are hashes of the report id (see ``functions.sampling``), so a
 sample is the same on every run and cluster size, and copies of a report are
 kept or dropped together.  Exact-size samples keep the n rows with the smallest
-keys (see ``order_stats.first_rows``): a per-task top-n for moderate n, an
-exact key cutoff beyond that; n is the feature here, a fixed training-set
-size.
+keys, cut at the exact n-th key (see ``order_stats.first_by_hash``); n is the
+feature here, a fixed training-set size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jamsight.functions.sampling import in_fraction, sample_hash
 from jamsight.operators import reports as rep
-from jamsight.operators.order_stats import first_rows, values_at_positions
+from jamsight.operators.order_stats import first_by_hash, first_rows, values_at_positions
 from jamsight.sources import tables
 from jamsight.plans.sqlparts import not_nan, street_ok
 
@@ -41,15 +40,19 @@ def sample_reports_fraction(spark: SparkSession, tables_dir: str, seed: int = SE
 def limit_history(spark: SparkSession, tables_dir: str, n: int = SAMPLE_SIZE) -> DataFrame:
     """Training rows of the ``n`` smallest distinct report ids, repeats included.
 
-    The n-th smallest id is found with a bounded top-n, then applied as a
-    plain filter (pushed into the scan), so no join is needed.
+    The distinct ids are kept while the n-th smallest is searched, so the
+    history is read once for it.  It is then applied as a plain filter (pushed
+    into the scan), so no join is needed.
     """
     rows = _rows(spark, tables_dir)
-    ids = rows.select("report_id").distinct()
-    total = ids.count()
-    if total <= n:
-        return rows
-    cutoff = values_at_positions(ids, "report_id", [n], total)[n]
+    ids = rows.select("report_id").distinct().persist()
+    try:
+        total = ids.count()
+        if total <= n:
+            return rows
+        cutoff = values_at_positions(ids, "report_id", [n], total)[n]
+    finally:
+        ids.unpersist()
     return rows.filter(F.col("report_id") <= F.lit(cutoff))
 
 
@@ -58,7 +61,7 @@ def sample_exact_reports(spark: SparkSession, tables_dir: str, n: int = SAMPLE_S
     """Exactly min(n, rows) training rows with the smallest sampling keys."""
     rows = _rows(spark, tables_dir).withColumn(
         "_h", sample_hash(F.col("report_id").cast("string"), seed))
-    return first_rows(rows, "_h", ["report_id"], n).select("report_id", "street", "severity")
+    return first_by_hash(rows, "_h", ["report_id"], n).select("report_id", "street", "severity")
 
 
 def union_training_samples(spark: SparkSession, tables_dir: str, n: int = SAMPLE_SIZE,

@@ -13,7 +13,7 @@ from jamsight.operators import reports as rep
 from jamsight.operators import training as tr
 from jamsight.operators.grouped_kmeans import grouped_lloyd, grouped_seeds
 from jamsight.operators.messages import decode_messages
-from jamsight.operators.order_stats import first_rows
+from jamsight.operators.order_stats import first_by_hash
 from jamsight.operators.scoring import (LEVELS, ModelBundle, ModelError, UNKNOWN, Cluster,
                                         apply_model, load_model)
 from jamsight.operators.windows import window_street_totals, with_buckets
@@ -192,7 +192,7 @@ def store_trained_model(spark: SparkSession, rows: DataFrame, model_path: str, m
     """Fit the model on training rows, or on a sample of them, and write its table."""
     if sample_size is not None:
         key = sample_hash(F.coalesce(F.col("report_id").cast("string"), F.lit("")), seed)
-        rows = first_rows(rows.withColumn("key", key), "key", ["report_id", "street", "severity"], sample_size)
+        rows = first_by_hash(rows.withColumn("key", key), "key", ["report_id", "street", "severity"], sample_size)
     bundle = train_model(spark, rows)
     write_model(spark, bundle, model_path, model_id)
     return bundle

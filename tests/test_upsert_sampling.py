@@ -88,3 +88,24 @@ def test_limit_history_keeps_the_lowest_ids(spark, sf001):
     everything = sorted(r.report_id for r in sampling.limit_history(spark, sf001, n=10**9).collect())
     head = sorted(r.report_id for r in sampling.limit_history(spark, sf001, n=200).collect())
     assert head == everything[:200] and len(everything) > 200
+
+
+def test_samples_by_hash_equal_a_sort_in_three_passes(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from jamsight.operators.order_stats import first_by_hash
+
+    rows = spark.range(6000).select((F.col("id") % 5000).alias("id")).withColumn(
+        "h", F.pmod(F.xxhash64("id"), F.lit(1 << 32))).persist()
+    want = sorted((r.h, r.id) for r in rows.collect())
+    passes = []
+    for name in ("count", "collect"):
+        monkeypatch.setattr(type(rows), name, lambda df, plain=getattr(type(rows), name): (passes.append(1), plain(df))[1])
+    for n in (1, 500, 3001, 5999, 6000, 7000):
+        passes.clear()
+        got = first_by_hash(rows, "h", ["id"], n)
+        assert len(passes) <= 2
+        assert sorted((r.h, r.id) for r in got.collect()) == want[:n]
+    same = rows.withColumn("h", F.lit(7).cast("long"))
+    assert sorted(r.id for r in first_by_hash(same, "h", ["id"], 100).collect()) == sorted(
+        i for _, i in want)[:100]
