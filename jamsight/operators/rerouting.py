@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from jamsight.operators.scoring import ModelBundle, apply_model
 from jamsight.operators.windows import street_load
+from jamsight.session import work_dir
 
 DEFAULT_K = 2
 DECISION_ORDER = ["load", "first_seen", "street"]
@@ -61,13 +62,23 @@ def window_decisions(totals: DataFrame, bundle: ModelBundle, group_cols=("bucket
 def rank_streets(totals: DataFrame, keys=("window_start", "bucket")) -> DataFrame:
     """Full 1-based rank of every street within its window and group.
 
-    Totals carry one row per street and window, so a group holds at most the
-    number of distinct streets seen in that window, whatever the event volume.
+    The rows are sorted by range, so many tasks share the streets of a large
+    group.  Row ids ascend along the order within a task; what the tasks before
+    it hold of the group shifts them to ranks.  The sorted rows are stored
+    first: a second sort might cut the ranges in other places.
     """
+    work_dir(totals.sparkSession)
+    group = [*keys, "part"]
     flat = (totals.withColumn("window_start", F.col("window.start"))
-            .withColumn("load", F.col("severity_sum")))
-    w = Window.partitionBy(*keys).orderBy(*DECISION_ORDER)
-    wg = Window.partitionBy(*keys)
-    return (flat.withColumn("rank", F.row_number().over(w))
-            .withColumn("streets", F.count(F.lit(1)).over(wg).cast("int"))
-            .select(*keys, "street", "load", "first_seen", "rank", "streets"))
+            .withColumn("load", F.col("severity_sum")).select(*keys, "street", "load", "first_seen"))
+    ranked = (flat.orderBy(*keys, *DECISION_ORDER).withColumn("id", F.monotonically_increasing_id())
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    parts = ranked.groupBy(*group).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("rows"))
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = parts.select(
+        *[F.col(c).alias(f"shift_{c}") for c in group], F.sum("rows").over(whole).cast("int").alias("streets"),
+        (F.coalesce(F.sum("rows").over(before), F.lit(0)) + 1 - F.col("first_id")).alias("shift"))
+    same = [F.col(c).eqNullSafe(F.col(f"shift_{c}")) for c in group]
+    return ranked.join(shifts, same).select(
+        *keys, "street", "load", "first_seen", (F.col("id") + F.col("shift")).cast("int").alias("rank"), "streets")

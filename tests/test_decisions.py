@@ -144,3 +144,29 @@ def test_decisions_read_the_feed_once(spark, sf001):
 
     plan = reroute.reroute_window_decisions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("traffic_messages.parquet") == 1
+
+
+def test_several_tasks_rank_one_large_group(spark):
+    from jamsight.operators.rerouting import rank_streets
+
+    # Made-up totals: one window of 20,000 streets with many equal loads, one of three, one without a bucket.
+    def window(rows, start, bucket):
+        return spark.range(rows).select(
+            F.struct(F.timestamp_seconds(F.lit(start)).alias("start")).alias("window"),
+            F.lit(bucket).cast("int").alias("bucket"), F.concat(F.lit("S"), "id").alias("street"),
+            (F.col("id") * 7919 % 5).cast("double").alias("severity_sum"),
+            F.timestamp_seconds(F.col("id") % 3).alias("first_seen"))
+
+    totals = window(20_000, 0, 1).union(window(3, 10, 2)).union(window(4, 10, None))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep the small ranges apart
+    try:
+        ranked = rank_streets(totals)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    got = {(r.window_start.timestamp(), r.bucket, r.street): (r["rank"], r.streets) for r in ranked.collect()}
+    groups = {}
+    for r in totals.collect():
+        groups.setdefault((r.window.start.timestamp(), r.bucket), []).append((r.severity_sum, r.first_seen, r.street))
+    assert got == {(*key, row[2]): (i, len(rows)) for key, rows in groups.items()
+                   for i, row in enumerate(sorted(rows), 1)}
+    assert rank_streets(totals.limit(0)).count() == 0
