@@ -161,14 +161,15 @@ class TokenAligner:
             for i, text in zip(used, self.groups(a, b, found, group_ends)):
                 digests[i] = hashlib.sha256(text).hexdigest()
         ends = starts(counts[3])
-        links = pairs.astype("<u8").tobytes()
-        kinds, n = np.unique(pairs, return_counts=True)
+        kinds, places, n = np.unique(pairs, return_inverse=True, return_counts=True)
+        # A link is stored as the place of its pair among those of the slice.
+        links = places.astype("<u4").tobytes()
         counted = pa.ListArray.from_arrays(
             pa.array([0] + [len(kinds)] * len(texts), pa.int32()),
             pa.StructArray.from_arrays([pa.array(kinds), pa.array(n.astype(np.int64))], ["pair", "n"]))
         self.block += 1
         return [*map(pa.array, counts), pa.array(digests, pa.string()),
-                pa.array([links[8 * i:8 * j] for i, j in zip(ends, ends[1:])], pa.binary()),
+                pa.array([links[4 * i:4 * j] for i, j in zip(ends, ends[1:])], pa.binary()),
                 pa.array(np.full(len(texts), self.block)), counted]
 
 
@@ -209,10 +210,9 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     schema = schema.add("n_best", LongType()).add("count_sum", LongType())
 
     def add_counts(rows: pa.Table, counts: pa.Table) -> pa.Table:
-        counts = counts.sort_by("pair")
+        counts = counts.sort_by("pair")  # the pairs of the slice, in the order that its links refer to
         ends = np.cumsum([0, *rows.column("n_links").to_pylist()])
-        links = np.frombuffer(b"".join(rows.column("links").to_pylist()), dtype="<u8").astype(np.int64)
-        at = np.searchsorted(counts.column("pair").to_numpy(), links)
+        at = np.frombuffer(b"".join(rows.column("links").to_pylist()), dtype="<u4")
         sums = [np.diff(np.concatenate([[0], np.cumsum(counts.column(c).to_numpy().astype(np.int64)[at])])[ends])
                 for c in ("best", "total")]
         return pa.table([*rows.select(names).columns, *map(pa.array, sums)], names=schema.names)
