@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jamsight.functions.timeparts import utc_date, utc_month
+from jamsight.functions.timeparts import MICROS_PER_HOUR, utc_date, utc_month
 from jamsight.operators import reports as rep
 from jamsight.plans.sqlparts import not_nan, street_ok
+from jamsight.session import work_dir
 from jamsight.sources import tables
 
 PLACE = ["state", "city", "street"]
@@ -56,6 +57,40 @@ def episode_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.rank().over(most).alias("rank"))
 
 
+def shared_time(episodes: DataFrame) -> DataFrame:
+    """Microseconds in which two streets of a city both have an episode, once per pair.
+
+    Episodes are cut at full hours, so only those of the same city and hour meet.
+    """
+    hour = F.explode(F.sequence(F.expr(f"begins div {MICROS_PER_HOUR}"), F.expr(f"(ends - 1) div {MICROS_PER_HOUR}")))
+    cut = episodes.filter("ends > begins").withColumn("hour", hour).select(
+        *PLACE, "hour", F.greatest("begins", F.col("hour") * MICROS_PER_HOUR).alias("begins"),
+        F.least("ends", (F.col("hour") + 1) * MICROS_PER_HOUR).alias("ends"))
+    a, b = cut.alias("a"), cut.alias("b")
+    meet = (F.col("a.state").eqNullSafe(F.col("b.state")) & F.col("a.city").eqNullSafe(F.col("b.city"))
+            & (F.col("a.hour") == F.col("b.hour")) & (F.col("a.street") < F.col("b.street"))
+            & (F.col("a.begins") < F.col("b.ends")) & (F.col("b.begins") < F.col("a.ends")))
+    return a.join(b, meet).groupBy("a.state", "a.city", "a.street", F.col("b.street").alias("other")).agg(
+        F.sum(F.least("a.ends", "b.ends") - F.greatest("a.begins", "b.begins")).alias("shared"))
+
+
+def streets_jammed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streets of a city that are congested at the same time, so neither is a good detour for the other.
+
+    ``share`` is the part of the street's congested time in which the other is congested too.
+    """
+    work_dir(spark)
+    episodes = congestion_episodes(spark, tables_dir).select(
+        *PLACE, F.unix_micros("episode_start").alias("begins"), F.unix_micros("episode_end").alias("ends")).checkpoint()
+    total = episodes.groupBy(*PLACE).agg(F.sum(F.col("ends") - F.col("begins")).alias("total")).alias("t")
+    both = F.array(F.struct("street", "other"), F.struct(F.col("other").alias("street"), F.col("street").alias("other")))
+    pairs = shared_time(episodes).select("state", "city", "shared", F.inline(both)).alias("p")
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"t.{c}")) for c in PLACE]
+    return pairs.join(total, same).select(
+        *[f"p.{c}" for c in PLACE], "other", (F.col("shared") / MICROS_PER_HOUR).alias("shared_hours"),
+        (F.col("shared") / F.col("total")).alias("share"))
+
+
 # Reference SQL (DuckDB): one pass over all reports of a place.
 EPISODES_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (report_id) * FROM congestion_reports),
@@ -74,3 +109,14 @@ WITH t AS (SELECT state, city, street, date_trunc('month', episode_start)::DATE
                   sum(epoch_us(episode_end) - epoch_us(episode_start)) AS lost FROM ({EPISODES_SQL}) GROUP BY ALL)
 SELECT state, city, street, month, episodes, lost / 3600000000 AS hours,
        rank() OVER (PARTITION BY month ORDER BY lost DESC)::INTEGER AS rank FROM t"""
+
+JAMMED_TOGETHER_SQL = f"""
+WITH e AS (SELECT state, city, street, epoch_us(episode_start) AS b, epoch_us(episode_end) AS e FROM ({EPISODES_SQL})),
+total AS (SELECT state, city, street, sum(e - b) AS total FROM e GROUP BY ALL),
+pairs AS (SELECT x.state, x.city, x.street, y.street AS other, sum(least(x.e, y.e) - greatest(x.b, y.b)) AS shared
+          FROM e x JOIN e y ON x.state IS NOT DISTINCT FROM y.state AND x.city IS NOT DISTINCT FROM y.city
+                           AND x.street <> y.street AND x.b < y.e AND y.b < x.e AND x.b < x.e AND y.b < y.e
+          GROUP BY ALL)
+SELECT p.state, p.city, p.street, other, shared / 3600000000 AS shared_hours, shared / total AS share
+FROM pairs p JOIN total t ON p.state IS NOT DISTINCT FROM t.state AND p.city IS NOT DISTINCT FROM t.city
+                         AND p.street = t.street"""

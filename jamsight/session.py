@@ -74,6 +74,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list:
     return [status.getPath().toString() for status in found or ()]
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file on its file system; a file that is gone, or whose target exists, is left alone."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    source, target = path(source), path(target)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(source) and not fs.exists(target):
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+
+
 def small(df: DataFrame, rows: int = 100_000) -> DataFrame:
     """A broadcast hint for a table of at most ``rows`` rows; a larger one is joined by shuffle."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
