@@ -1,177 +1,241 @@
-"""A language model by logistic context mixing, and scores of whole texts under it.
-
-Each bit of a word is predicted by several counters, one per context length,
-which live in hashed tables.  Their log-odds are combined by weights; a gate,
-the number of counters that know their context, selects the weights, and
-online gradient steps refine them.  The mixed model codes rare words; words seen in training
-keep their own share, discounted, for the whole corpus and for each class of
-documents.  While a text is read, the weight of each class adapts to how well
-it predicted the words so far.
-
-Statistics are frozen after training, so each distinct word is scored once.
-Documents belong to blocks and words to buckets; packed word lists travel
-between them, and what a block gets back are the scores of its own words.
+"""A language model by logistic context mixing over running text, and scores of whole texts under it.
+
+Every byte of a text is predicted from the bytes before it, across the borders
+of words.  Each of its bits has one counter per context length, in hashed
+tables.  Their log-odds are combined by weights; a gate, the number of counters
+that know their context, selects the weights, and gradient steps refine them.
+Word counts of the whole corpus and of each class of documents are further
+inputs.  They are mixed with the bytes' prediction word by word; while a text is
+read, the weight of each mixture adapts to how well it predicted the words so far.
+
+Statistics are frozen after training, so each distinct run of bytes in a part of
+the text is predicted once.  For word counts, documents belong to blocks and
+words to buckets; a block sends its words to the buckets and gets their counts back.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from zlib import crc32
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamsight.llm.batches import stored
-from jamsight.llm.hashing import mix
+from jamsight.llm.batches import release_memory, stored, text_slices
+from jamsight.llm.hashing import BASE, SYMBOLS, mix, powers
 from jamsight.llm.language_id import in_fold
 from jamsight.sources.tables import read_table
 
-ORDERS, SLOT_BITS = 5, 19
+#: Numbers of bytes before the predicted one that the counters look at.
+LENGTHS = (1, 2, 3, 4, 5)
+ORDERS, SLOT_BITS = len(LENGTHS), 20
 SLOTS = 1 << SLOT_BITS
 SLICE = 1 << 16
-WORDS_AT_ONCE = 20_000
+#: Bytes of running text whose distinct runs are predicted together, and runs per step of the counters.
+BYTES_AT_ONCE, RUNS_AT_ONCE = 8 << 20, 1 << 15
 BLOCK_BYTES, BUCKET_BYTES = 12 << 20, 4 << 20
+#: Text that one training task reads at least, since each returns whole tables.
+TRAINING_BYTES = 64 << 20
 #: Classes of documents with statistics of their own; all others share one more.
 MOST_CLASSES = 7
 PRIOR, RATE = 0.4, 0.02
-#: Share of words new to a class that other classes may know.
-ELSEWHERE = 0.1
+#: Shares of the word counts in the mixtures that a text chooses from.
+COUNT_SHARES = (0.05, 0.5, 0.95)
+#: Per bit position, a number below SLOTS for every byte's bits up to there.
+NODES = np.stack([mix((np.uint64(1 << bit) | np.arange(256, dtype=np.uint64) >> np.uint64(8 - bit)) * BASE)
+                  >> np.uint64(64 - SLOT_BITS) for bit in range(8)]).astype(np.int64)
 
 
-def bit_slots(words: list[bytes]):
-    """For each of eight bit positions: table slots by context length, and the bits.
+def running_text(texts: list) -> tuple[bytes, np.ndarray]:
+    """Lower-case words of all texts, a space after each, and where each text starts.
 
-    Every word ends with a space, so the end of a text is an empty word.
+    One more space ends a text, so its end is an empty word.
     """
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    data = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8).astype(np.uint64)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    contexts = [np.zeros(len(data), dtype=np.uint64)]
-    for k in range(1, ORDERS):
-        before = np.zeros(len(data), dtype=np.uint64)
-        before[k:] = data[:-k] + np.uint64(1)
-        before[place < k] = 0
-        contexts.append(contexts[-1] * np.uint64(257) + before)
-    contexts = [mix(c * np.uint64(ORDERS) + np.uint64(k)) for k, c in enumerate(contexts)]
+    lines = [b" ".join([*(t or b"").lower().split(), b" "]) for t in texts]
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    return b"".join(lines), np.cumsum(sizes) - sizes
+
+
+def runs(data: np.ndarray, starts: np.ndarray):
+    """For each part of the text: every byte with those before it, packed into one number."""
+    longest = max(LENGTHS)
+    for first in range(0, len(data), BYTES_AT_ONCE):
+        before = min(first, longest)
+        part = data[first - before:first + BYTES_AT_ONCE].astype(np.uint64)
+        packed = part.copy()
+        for k in range(1, longest + 1):
+            packed[k:] |= part[:-k] << np.uint64(8 * k)
+        # Nothing before a text's start counts.
+        low, high = np.searchsorted(starts, [first - before - longest, first + BYTES_AT_ONCE])
+        for k in range(longest):
+            at = starts[low:high] + k - first + before
+            packed[at[(at >= 0) & (at < len(packed))]] &= np.uint64((1 << 8 * (k + 1)) - 1)
+        yield pa.array(packed[before:])
+
+
+def bit_slots(packed: np.ndarray):
+    """For each of eight bit positions: table slots by context length, and the bits."""
+    data = (packed & np.uint64(255)).astype(np.int64)
+    contexts = [(mix((packed >> np.uint64(8) & np.uint64((1 << 8 * n) - 1)) * np.uint64(8) + np.uint64(n))
+                 >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for n in LENGTHS]
     for bit in range(8):
-        node = (np.uint64(1 << bit) | data >> np.uint64(8 - bit)) * np.uint64(0x9E3779B97F4A7C15)
-        slots = [((c + node) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-                 for c in contexts]
-        yield slots, (data >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
+        node = NODES[bit].take(data)
+        yield [c ^ node for c in contexts], data >> 7 - bit & 1
 
 
-def chunks(words: list[bytes]):
-    for start in range(0, len(words), WORDS_AT_ONCE):
-        yield words[start:start + WORDS_AT_ONCE]
+def mixture(odds: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted log-odds of each bit, and the gate that chose its weights: how many counters say something."""
+    gate = sum((o != 0).view(np.int8) for o in odds).astype(np.int64)
+    weights = weights.astype(np.float32)
+    return np.clip(sum(o * weights[:, k].take(gate) for k, o in enumerate(odds)), -80, 80), gate
 
 
 class ByteMixer:
-    """Frozen counters and gate weights that give each word's probability."""
+    """Frozen counters and gate weights that give each byte's probability."""
 
     def __init__(self, counts: np.ndarray, weights: np.ndarray):
-        self.counts, self.weights = counts, weights
-        odds = np.log(counts[..., 1] + PRIOR) - np.log(counts[..., 0] + PRIOR)
-        self.odds = odds.astype(np.float32)
-        self.known = counts.sum(axis=-1) > 0
-
-    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
-        """Natural logarithm of each word's probability."""
-        out = [np.empty(0)]
-        for part in chunks(words):
-            total = 0.0
-            for slots, bits in bit_slots(part):
-                odds = np.stack([self.odds[k][s] for k, s in enumerate(slots)], axis=1)
-                gate = sum(self.known[k][s].astype(np.int64) for k, s in enumerate(slots))
-                mixed = (odds * self.weights[gate]).sum(axis=1, dtype=np.float64)
-                total = total - np.logaddexp(0, np.where(bits, -mixed, mixed))
-            sizes = np.fromiter(map(len, part), np.int64, len(part)) + 1
-            out.append(np.add.reduceat(total, np.cumsum(sizes) - sizes))
+        self.counts, self.weights = np.ascontiguousarray(counts, dtype=np.float32), weights
+        self.odds = np.log(self.counts[..., 1] + np.float32(PRIOR)) - np.log(self.counts[..., 0] + np.float32(PRIOR))
+
+    def byte_scores(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each byte's probability in texts that start at ``starts``."""
+        out = [np.empty(0, np.float32)]
+        for part in runs(data, starts):
+            part = part.dictionary_encode()
+            distinct = part.dictionary.to_numpy()
+            score = np.zeros(len(distinct), np.float32)
+            for first in range(0, len(distinct), RUNS_AT_ONCE):
+                here = slice(first, first + RUNS_AT_ONCE)
+                for slots, bits in bit_slots(distinct[here]):
+                    mixed, _ = mixture([self.odds[k].take(s) for k, s in enumerate(slots)], self.weights)
+                    score[here] -= np.log(1 + np.exp(np.where(bits, -mixed, mixed)))
+            out.append(score.take(part.indices.to_numpy()))
         return np.concatenate(out)
 
-    def refined(self, words: list[bytes]) -> np.ndarray:
-        """Weights after one online pass; each word is predicted from all others' counts."""
-        weights = self.weights.copy()
-        for part in chunks(words):
-            for slots, bits in bit_slots(part):
-                others = [self.counts[k][s] for k, s in enumerate(slots)]
-                one, zero = (np.stack([np.maximum(o[:, v] - (bits == v), 0) for o in others], axis=1) for v in (1, 0))
-                odds = np.log(one + PRIOR) - np.log(zero + PRIOR)
-                gate = (one + zero > 0).sum(axis=1)
-                for step in np.array_split(np.arange(len(bits)), len(bits) // 4096 + 1):
-                    x, g = odds[step], gate[step]
-                    miss = bits[step] - 1 / (1 + np.exp(-(x * weights[g]).sum(axis=1)))
-                    size = np.maximum(np.bincount(g, minlength=ORDERS + 1), 1)
-                    for k in range(ORDERS):
-                        weights[:, k] += RATE * np.bincount(g, miss * x[:, k], ORDERS + 1) / size
-        return weights
-
-
-def train_mixer(vocabulary: DataFrame) -> ByteMixer:
-    """Counters and weights from every distinct training word, each counted once."""
+    def log_probabilities(self, texts: list[bytes]) -> np.ndarray:
+        """Natural logarithm of each text's probability; a space is added to each."""
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        starts = np.cumsum(sizes) - sizes
+        scores = self.byte_scores(np.frombuffer(b" ".join(texts) + b" ", np.uint8), starts)
+        return np.add.reduceat(scores, starts, dtype=np.float64)
+
+    def refine(self, data: np.ndarray, starts: np.ndarray) -> None:
+        """Gradient steps over texts of the training set; each run of bytes is predicted from all others' counts."""
+        pairs = self.counts.view(np.float64)[..., 0]
+        for part in runs(data, starts):
+            found = part.value_counts()
+            distinct, often = found.field(0).to_numpy(), found.field(1).to_numpy().astype(np.float32)
+            for first in range(0, len(distinct), RUNS_AT_ONCE):
+                n = often[first:first + RUNS_AT_ONCE]
+                for slots, bits in bit_slots(distinct[first:first + RUNS_AT_ONCE]):
+                    one, odds = bits.astype(np.float32), []
+                    for k, s in enumerate(slots):
+                        pair = pairs[k].take(s).view(np.float32)
+                        odds.append(np.log(np.maximum(pair[1::2] - one, 0) + np.float32(PRIOR))
+                                    - np.log(np.maximum(pair[::2] - 1 + one, 0) + np.float32(PRIOR)))
+                    mixed, gate = mixture(odds, self.weights)
+                    miss = n * (one - 1 / (1 + np.exp(-mixed)))
+                    size = np.maximum(np.bincount(gate, n, ORDERS + 1), 1)
+                    for k, o in enumerate(odds):
+                        self.weights[:, k] += RATE * np.bincount(gate, miss * o, ORDERS + 1) / size
+
+
+def train_mixer(texts: DataFrame) -> ByteMixer:
+    """Counters and weights from the whole running text of every row."""
+    def read(batches):
+        for batch in (part for batch in batches for part in text_slices(batch, size=BYTES_AT_ONCE)):
+            data, starts = running_text(batch.column("text").to_pylist())
+            yield np.frombuffer(data, np.uint8), starts
+
     def tally(batches):
-        counts = np.zeros((ORDERS, SLOTS * 2), dtype=np.uint32)
-        for batch in batches:
-            for row in batch.column("words").to_pylist():
-                for part in chunks(row.split(b" ")):
-                    for slots, bits in bit_slots(part):
+        counts = np.zeros((ORDERS, SLOTS * 2), dtype=np.float32)
+        for data, starts in read(batches):
+            for part in runs(data, starts):
+                found = part.value_counts()
+                distinct, often = found.field(0).to_numpy(), found.field(1).to_numpy().astype(np.float32)
+                for first in range(0, len(distinct), RUNS_AT_ONCE):
+                    for slots, bits in bit_slots(distinct[first:first + RUNS_AT_ONCE]):
                         for k, s in enumerate(slots):
-                            counts[k] += np.bincount(s * 2 + bits, minlength=SLOTS * 2).astype(np.uint32)
+                            np.add.at(counts[k], s * 2 + bits, often[first:first + RUNS_AT_ONCE])
         parts = counts.reshape(-1, SLICE)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())],
             ["part", "counts"])
-
-    def add(parts):
-        total = np.zeros(SLICE, dtype=np.int64)
-        for batch in parts:
-            for c in batch.column("counts").to_pylist():
-                total += np.frombuffer(c, dtype=np.uint32)
-        return total
+        del counts, parts
+        release_memory()
 
     def total(table: pa.Table) -> pa.Table:
+        counts = np.zeros(SLICE)
+        for c in table.column("counts"):
+            counts += np.frombuffer(c.as_buffer(), dtype=np.float32)
         return pa.table({"part": table.column("part")[:1],
-                         "counts": pa.array([add(table.to_batches()).astype(np.float32).tobytes()], pa.binary())})
+                         "counts": pa.array([counts.astype(np.float32).tobytes()], pa.binary())})
 
-    rows = vocabulary.mapInArrow(tally, "part int, counts binary").groupBy("part").applyInArrow(
-        total, "part int, counts binary").collect()
     counts = np.zeros((ORDERS * SLOTS * 2 // SLICE, SLICE), dtype=np.float32)
-    for row in rows:
+    for row in texts.mapInArrow(tally, "part int, counts binary").groupBy("part").applyInArrow(
+            total, "part int, counts binary").toLocalIterator():
         counts[row.part] = np.frombuffer(row.counts, dtype=np.float32)
-    first = ByteMixer(counts.reshape(ORDERS, SLOTS, 2), np.full((ORDERS + 1, ORDERS), 0.35))
-    shared = vocabulary.sparkSession.sparkContext.broadcast((first.counts, first.weights))
+    counts, weights = counts.reshape(ORDERS, SLOTS, 2), np.full((ORDERS + 1, ORDERS), 0.2)
+    shared = texts.sparkSession.sparkContext.broadcast((counts, weights))
 
     def refine(batches):
-        mixer = ByteMixer(*shared.value)
-        for batch in batches:
-            for row in batch.column("words").to_pylist():
-                words = row.split(b" ")
-                mixer.weights = mixer.refined(words)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([len(words)]), pa.array([mixer.weights.ravel().tolist()])], ["n", "weights"])
+        mixer, n = ByteMixer(*shared.value), 0
+        mixer.weights = mixer.weights.copy()
+        for data, starts in read(batches):
+            mixer.refine(data, starts)
+            n += len(data)
+        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([mixer.weights.ravel().tolist()])], ["n", "weights"])
+        del mixer
+        release_memory()
 
     each = [F.sum(F.col("weights")[i] * F.col("n")) / F.sum("n") for i in range((ORDERS + 1) * ORDERS)]
-    mean = vocabulary.mapInArrow(refine, "n long, weights array<double>").agg(*each).first()
+    mean = texts.mapInArrow(refine, "n long, weights array<double>").where("n > 0").agg(*each).first()
     if mean[0] is not None:
-        first.weights = np.array(mean, dtype=np.float64).reshape(ORDERS + 1, ORDERS)
-    return first
+        weights = np.array(mean, dtype=np.float64).reshape(ORDERS + 1, ORDERS)
+    return ByteMixer(counts, weights)
+
+
+def as_words(data: bytes) -> pa.Array:
+    """The words of a running text, each with the space after it."""
+    ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [
+        None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)), pa.py_buffer(data)])
+
 
+def distinct_words(data: bytes, buckets: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Place of each word among the distinct ones, these in a fixed order, and where each bucket's begin."""
+    found = as_words(data).dictionary_encode()
+    words = found.dictionary
+    ends = np.frombuffer(words.buffers()[1], dtype=np.int64)[:len(words) + 1]
+    place = np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))
+    symbols = SYMBOLS.take(np.frombuffer(words.buffers()[2], np.uint8)[:ends[-1]])
+    hashes = mix(np.add.reduceat(symbols * powers(BASE, int(place.max()) + 1).take(place), ends[:-1]))
+    order = np.argsort(hashes)
+    if (np.diff(hashes[order]) == 0).any():
+        order = np.array(sorted(range(len(words)), key=lambda i: (hashes[i], words[i].as_py())))
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.arange(len(order))
+    bucket = ((hashes[order] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    return rank.take(found.indices.to_numpy()), words.take(pa.array(order)), np.searchsorted(bucket, np.arange(buckets + 1))
 
-def block_words(texts: list, buckets: int) -> tuple[list[list[bytes]], dict[int, list[bytes]]]:
-    """Lower-case words of each text, and the distinct ones by bucket, in a fixed order."""
-    split = [(t or b"").lower().split() + [b""] for t in texts]
-    own: dict[int, list[bytes]] = {}
-    for word in sorted(set().union(*split)):
-        own.setdefault(crc32(word) % buckets, []).append(word)
-    return split, own
+
+def packed_words(words: pa.Array) -> bytes:
+    """The running text of some words."""
+    ends = np.frombuffer(words.buffers()[1], dtype=np.int64)[words.offset:words.offset + len(words) + 1]
+    return words.buffers()[2][int(ends[0]):int(ends[-1])].to_pybytes()
+
+
+def word_texts(data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and which word each text starts with."""
+    at = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
+    at = np.concatenate([[0], at[:-1]])
+    return at, np.searchsorted(at, starts)
 
 
 def score_texts(docs: DataFrame, training: Column, group: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every document.
 
     Learns from the documents for which ``training`` holds; the most frequent
-    values of the column ``group`` among them get statistics of their own.
+    values of the column ``group`` among them get word counts of their own.
     Scores are log10 probabilities of the whole text: ``score`` of this model,
     ``base_score`` of word frequencies with 0.1 added.  Tokens are words
     in lower-case ASCII letters and one end per text; a null text has only that.
@@ -193,95 +257,75 @@ def score_texts(docs: DataFrame, training: Column, group: str | None = None) ->
         label = label.when(F.col("kind") == r.kind, i)
     placed = rows.select("doc_id", "text", label.otherwise(classes - 1).alias("class"),
                          F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")).repartition("block")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    mixer = train_mixer(rows.where("kind is not null").select("text").coalesce(
+        max(cores, int(size // TRAINING_BYTES))))
+    shared = docs.sparkSession.sparkContext.broadcast((mixer.counts, mixer.weights))
 
     def gather(table: pa.Table) -> pa.Table:
-        split, own = block_words(table.column("text").to_pylist(), buckets)
-        counts = [Counter() for _ in range(classes)]
-        for words, c in zip(split, table.column("class").to_pylist()):
-            if c >= 0:
-                counts[c].update(words)
-        packed = [np.array([[c[w] for w in words] for c in counts], dtype=np.int64).tobytes() for words in own.values()]
-        return pa.table({"bucket": pa.array(own.keys(), pa.int32()),
+        """Distinct words of a block by bucket, with their counts in each class."""
+        data, starts = running_text(table.column("text").to_pylist())
+        places, words, cuts = distinct_words(data, buckets)
+        first = word_texts(data, starts)[1]
+        kinds = np.repeat(table.column("class").to_numpy(), np.diff(np.append(first, len(places))))
+        counts = np.stack([np.bincount(places[kinds == c], minlength=len(words)) for c in range(classes)])
+        own = [(b, i, j) for b, (i, j) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if j > i]
+        return pa.table({"bucket": pa.array([b for b, _, _ in own], pa.int32()),
                          "block": pa.array([table.column("block")[0].as_py()] * len(own), pa.int32()),
-                         "words": pa.array([b" ".join(w) for w in own.values()], pa.binary()),
-                         "counts": pa.array(packed, pa.binary())})
+                         "words": pa.array([packed_words(words[i:j]) for _, i, j in own], pa.binary()),
+                         "counts": pa.array([counts[:, i:j].tobytes() for _, i, j in own], pa.binary())})
 
     def gather_bucket(table: pa.Table) -> pa.Table:
-        """The bucket's vocabulary with counts, and each block's places in it."""
-        place: dict[bytes, int] = {}
-        places, counts = [], []
-        for words, packed in zip(table.column("words").to_pylist(), table.column("counts").to_pylist()):
-            places.append(np.array([place.setdefault(w, len(place)) for w in words.split(b" ")], dtype=np.int32))
-            counts.append(np.frombuffer(packed, dtype=np.int64).reshape(classes, -1))
-        total = np.zeros((classes, len(place)), dtype=np.int64)
-        for at, n in zip(places, counts):
-            total[:, at] += n
+        """For each block, the whole corpus's counts of the words that it sent; and sums over the bucket."""
+        packed = table.column("words").to_pylist()
+        found = as_words(b"".join(packed)).dictionary_encode()
+        places = np.split(found.indices.to_numpy(), np.cumsum([p.count(b" ") for p in packed])[:-1])
+        total = np.zeros((classes, len(found.dictionary)), dtype=np.int64)
+        for at, counts in zip(places, table.column("counts").to_pylist()):
+            total[:, at] += np.frombuffer(counts, dtype=np.int64).reshape(classes, -1)
         every = np.vstack([total, total.sum(axis=0)])
         sums = np.stack([every.sum(axis=1), (every > 0).sum(axis=1), (every == 1).sum(axis=1), (every == 2).sum(axis=1)])
-        n = table.num_rows
-        return pa.table({"bucket": pa.concat_arrays([table.column("bucket").combine_chunks(), table.column("bucket")[:1].combine_chunks()]),
+        return pa.table({"bucket": pa.array(table.column("bucket").to_pylist() + [None], pa.int32()),
                          "block": pa.array(table.column("block").to_pylist() + [None], pa.int32()),
-                         "packed": pa.array([p.tobytes() for p in places] + [total.tobytes()], pa.binary()),
-                         "words": pa.array([None] * n + [b" ".join(place)], pa.binary()),
-                         "seen": pa.array([None] * n + [b" ".join(w for w, c in zip(place, every[-1]) if c)], pa.binary()),
-                         "sums": pa.array([None] * n + [sums.ravel().tolist()], pa.list_(pa.int64()))})
+                         "counts": pa.array([total[:, at].tobytes() for at in places] + [None], pa.binary()),
+                         "sums": pa.array([None] * len(packed) + [sums.ravel().tolist()], pa.list_(pa.int64()))})
 
     gathered = stored(placed.groupBy("block").applyInArrow(gather, "bucket int, block int, words binary, counts binary")
-                      .groupBy("bucket").applyInArrow(gather_bucket, "bucket int, block int, packed binary,"
-                                                      " words binary, seen binary, sums array<long>"), "vocabulary")
-    vocabulary = gathered.where("block is null")
-    sums = vocabulary.agg(*[F.coalesce(F.sum(F.col("sums")[i]), F.lit(0)) for i in range(4 * (classes + 1))]).first()
+                      .groupBy("bucket").applyInArrow(
+                          gather_bucket, "bucket int, block int, counts binary, sums array<long>"), "vocabulary")
+    sums = gathered.where("block is null").agg(
+        *[F.coalesce(F.sum(F.col("sums")[i]), F.lit(0)) for i in range(4 * (classes + 1))]).first()
     tokens, types, once, twice = np.array(sums, dtype=np.float64).reshape(4, classes + 1)
     discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
-    mixer = train_mixer(vocabulary.where("sums[{}] > 0".format(classes)).select(F.col("seen").alias("words")))
-    shared = docs.sparkSession.sparkContext.broadcast((mixer.counts, mixer.weights))
-
-    def score(table: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        """For each block, counts and scores by class of the words that it sent to a bucket."""
-        words = vocabulary.column("known")[0].as_py().split(b" ")
-        count = np.frombuffer(vocabulary.column("total")[0].as_py(), dtype=np.int64).reshape(classes, -1)
-        rare = np.exp(ByteMixer(*shared.value).log_probabilities(words))
-
-        if tokens[-1]:
-            rare = (1 - ELSEWHERE) * rare + ELSEWHERE * count.sum(axis=0) / tokens[-1]
-        own = [(np.maximum(count[i] - discount[i], 0) + discount[i] * types[i] * rare) / tokens[i]
-               if tokens[i] else rare for i in range(classes)]
-        logs = np.log10(np.maximum(own, 1e-300)).astype(np.float32)
-        places = [np.frombuffer(p, dtype=np.int32) for p in table.column("packed").to_pylist()]
-        return pa.table({"bucket": table.column("bucket"), "block": table.column("block"),
-                         "counts": pa.array([count.sum(axis=0)[p].tobytes() for p in places], pa.binary()),
-                         "logs": pa.array([logs[:, p].tobytes() for p in places], pa.binary())})
-
-    scored = gathered.where("block is not null").select("bucket", "block", "packed").groupBy("bucket").cogroup(
-        vocabulary.select(F.col("bucket").alias("home"), F.col("packed").alias("total"),
-                          F.col("words").alias("known")).groupBy("home")).applyInArrow(
-            score, "bucket int, block int, counts binary, logs binary")
     with np.errstate(divide="ignore"):
-        start = np.log10(share / max(trained, 1)) if trained else np.log10(np.full(classes, 1 / classes))
-
-    def total(table: pa.Table, scores: pa.Table) -> pa.Table:
-        split, own = block_words(table.column("text").to_pylist(), buckets)
-        place, counts, logs = {}, [], []
-        for row in scores.to_pylist():
-            for word in own[row["bucket"]]:
-                place[word] = len(place)
-            counts.append(np.frombuffer(row["counts"], dtype=np.int64))
-            logs.append(np.frombuffer(row["logs"], dtype=np.float32).reshape(classes, -1))
-        counts, logs = np.concatenate(counts), np.concatenate(logs, axis=1).T
-        base = np.log10((counts + 0.1) / (tokens[-1] + 0.1 * (types[-1] + 1)))
-        known, bases, best = [], [], []
-        for words in split:
-            at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
-            known.append(int((counts[at] > 0).sum()))
-            bases.append(float(base[at].sum()))
-            by_class = start + logs[at].sum(axis=0, dtype=np.float64)
-            best.append(float(by_class.max() + np.log10((10 ** (by_class - by_class.max())).sum())))
-        return pa.table({"doc_id": table.column("doc_id"), "n_tokens": pa.array(map(len, split), pa.int64()),
-                         "n_known": pa.array(known, pa.int64()),
-                         "train_tokens": pa.array([int(tokens[-1])] * len(split), pa.int64()),
-                         "base_score": bases, "score": best})
-
-    return placed.groupBy("block").cogroup(scored.groupBy("block")).applyInArrow(
+        start = np.log(share / max(trained, 1)) if trained else np.log(np.full(classes, 1 / classes))
+
+    def total(table: pa.Table, found: pa.Table) -> pa.Table:
+        data, starts = running_text(table.column("text").to_pylist())
+        places, _, _ = distinct_words(data, buckets)
+        at, first = word_texts(data, starts)
+        rare = np.exp(np.add.reduceat(ByteMixer(*shared.value).byte_scores(np.frombuffer(data, np.uint8), starts), at,
+                                      dtype=np.float64))
+        counts = np.concatenate([np.frombuffer(c, dtype=np.int64).reshape(classes, -1)
+                                 for c in found.sort_by("bucket").column("counts").to_pylist()], axis=1)
+        every = counts.sum(axis=0)
+        base = np.log10((every + 0.1) / (tokens[-1] + 0.1 * (types[-1] + 1)))
+        scores = []
+        for i in np.flatnonzero(np.isfinite(start)):
+            # Counted words keep their share less a discount, which goes to the bytes' prediction.
+            seen = np.maximum(counts[i] - discount[i], 0).take(places) / max(tokens[i], 1)
+            left = discount[i] * types[i] / tokens[i] if tokens[i] else 1.0
+            for s in COUNT_SHARES:
+                logs = np.log(np.maximum(s * seen + (1 - s + s * left) * rare, 1e-300))
+                scores.append(start[i] - np.log(len(COUNT_SHARES)) + np.add.reduceat(logs, first))
+        return pa.table({"doc_id": table.column("doc_id"),
+                         "n_tokens": np.diff(np.append(first, len(places))),
+                         "n_known": np.add.reduceat((every > 0).astype(np.int64).take(places), first),
+                         "train_tokens": np.full(len(first), int(tokens[-1])),
+                         "base_score": np.add.reduceat(base.take(places), first),
+                         "score": np.logaddexp.reduce(scores, axis=0) / np.log(10)})
+
+    return placed.groupBy("block").cogroup(gathered.where("block is not null").groupBy("block")).applyInArrow(
         total, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -44,3 +44,34 @@ def test_odd_texts(spark):
     untrained = score_texts(docs, F.lit(False)).collect()
     assert all(r.n_known == 0 and r.score < 0 for r in untrained)
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_words_are_predicted_from_those_before_them(spark):
+    # Made-up texts: in training "b" always follows "a", and "d" follows "c".
+    docs = spark.createDataFrame([(i, "a b c d " * 50) for i in range(20)] + [(100, "a b c d"), (101, "a d c b")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 100).collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score)
+    assert got[100].score > got[101].score + 1
+
+
+def test_scores_of_bytes_match_a_plain_loop():
+    import numpy as np
+
+    from jamsight.llm.language_model import LENGTHS, bit_slots, running_text
+
+    rng = np.random.default_rng(3)
+    mixer = ByteMixer(rng.integers(0, 5, size=(ORDERS, SLOTS, 2)).astype("f4"), rng.random((ORDERS + 1, ORDERS)))
+    data, starts = running_text([b"One  two\n", None, "zé one two".encode()])
+    assert data == b"one two  " b" " b"z\xc3\xa9 one two  "
+    want = []
+    for a, b in zip(starts, [*starts[1:], len(data)]):
+        for i in range(a, b):
+            run = sum(data[j] << 8 * (i - j) for j in range(max(a, i - max(LENGTHS)), i + 1))
+            score = 0.0
+            for slots, bit in bit_slots(np.array([run], dtype=np.uint64)):
+                odds = [mixer.odds[k][s[0]] for k, s in enumerate(slots)]
+                x = sum(o * w for o, w in zip(odds, mixer.weights[sum(o != 0 for o in odds)]))
+                score -= math.log1p(math.exp(-x if bit[0] else x))
+            want.append(score)
+    assert mixer.byte_scores(np.frombuffer(data, np.uint8), starts) == pytest.approx(want, abs=1e-4)
