@@ -8,7 +8,8 @@
    first class of that band; pairs whose collision-corrected similarity is high
    enough connect classes into neighbourhoods.
 4. Where a band still holds several neighbourhoods, its classes all meet each
-   other, so that no pair depends on what the first class is like.
+   other, so that no pair depends on what the first class is like.  A crowded
+   band is cut into blocks, and every two blocks meet in a task.
 5. Inside a neighbourhood full sets are compared.  A large neighbourhood is cut
    into blocks of bounded size, and every two blocks meet in a task.  Tasks
    return connections, never pairs.
@@ -35,8 +36,8 @@ COLLISION = 2.0 ** -MANTISSA / 3
 #: Shingles that one verification task holds per block.
 BLOCK_SHINGLES = 500_000
 BROADCAST_IDS = 1_000_000
-#: Classes of a band that all meet; more are first split by up to SPLITS other registers.
-CROWD, SPLITS = 4000, 6
+#: Classes of a band that meet in one task; more are cut into blocks, and every two blocks meet.
+CROWD = 4000
 #: Rows of one task in which classes meet.
 MEETING_ROWS = 20_000
 SALTS = mix(np.arange(2 * FULL_SIZE, dtype=np.uint64) * BASE)
@@ -150,15 +151,16 @@ def meetings(bands: DataFrame, sketches: DataFrame, near: DataFrame, percent: in
     mixed = places.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
         "least < most").select("band")
     places = stored(places.join(mixed, "band"), "places")
-    for k in range(SPLITS):
-        large = places.groupBy("band").count().where(F.col("count") > CROWD).select("band", F.lit(True).alias("large"))
-        if large.isEmpty():
-            break
-        register = F.substring("sketch", 2 * F.pmod(F.xxhash64("band", F.lit(k)), F.lit(REGISTERS)).cast("int") + 1,
-                               F.lit(2))
-        places = stored(places.join(F.broadcast(large), "band", "left").join(sketches, ["id", "times"]).select(
-            F.when(F.col("large"), F.xxhash64("band", register)).otherwise(F.col("band")).alias("band"),
-            "id", "times", "component"), "places")
+    crowds = places.groupBy("band").count().where(F.col("count") > CROWD).select(
+        "band", F.ceil(F.col("count") / CROWD).cast("int").alias("parts"))
+    block = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    # In a meeting of two blocks, classes of one block need not meet again.
+    meeting = F.explode(F.when(F.col("parts").isNull(), F.array(F.struct(F.col("band"), F.lit(-1).alias("side"))))
+                        .otherwise(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(
+                            F.xxhash64("band", F.least(block, j), F.greatest(block, j)).alias("band"),
+                            F.when(block == j, -1).otherwise(block).alias("side")))))
+    places = stored(places.join(crowds, "band", "left").select("id", "times", "component", meeting.alias("m"))
+                    .select("m.band", "m.side", "id", "times", "component"), "places")
     tasks = places.count() // MEETING_ROWS + 1
     share = percent / 100
     # Four standard deviations below the threshold; one byte of a register is equal by chance once in 256.
@@ -172,24 +174,28 @@ def meetings(bands: DataFrame, sketches: DataFrame, near: DataFrame, percent: in
                 [batch.column("id"), batch.column("times"), pa.array(low, pa.binary())], ["id", "times", "low"])
 
     def meet(table: pa.Table) -> pa.Table:
-        table = table.sort_by("band")
-        band, component = (table.column(c).to_numpy() for c in ("band", "component"))
+        table = table.sort_by([("band", "ascending"), ("component", "ascending")])
+        band, side, component = (table.column(c).to_numpy() for c in ("band", "side", "component"))
         low = np.frombuffer(b"".join(table.column("low").to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
         found = [np.empty((0, 2), dtype=np.int64)]
+        # Each class meets those after its own neighbourhood, up to the end of the band.
+        cuts = np.flatnonzero((np.diff(band) != 0) | (np.diff(component) != 0)) + 1
+        other = np.append(cuts, len(band))[np.searchsorted(cuts, np.arange(len(band)), "right")]
+        end = np.searchsorted(band, band, "right")
         rows, step = np.arange(len(band)), 0
         while len(rows):
+            rows = rows[other[rows] + step < end[rows]]
+            a = rows[(side[rows] < 0) | (side[rows] != side[other[rows] + step])]
+            b = other[a] + step
+            like = (low[a] == low[b]).sum(axis=1) >= least
+            if like.any():
+                found.append(np.unique(np.stack([component[a[like]], component[b[like]]], axis=1), axis=0))
             step += 1
-            rows = rows[rows + step < len(band)]
-            rows = rows[band[rows] == band[rows + step]]
-            a = rows[component[rows] != component[rows + step]]
-            a = a[(low[a] == low[a + step]).sum(axis=1) >= least]
-            if len(a):
-                found.append(np.unique(np.stack([component[a], component[a + step]], axis=1), axis=0))
         a, b = np.unique(np.concatenate(found), axis=0).T
         return pa.table({"a": a, "b": b})
 
     return places.join(sketches.mapInArrow(shorten, "id long, times int, low binary"), ["id", "times"]).select(
-        F.pmod(F.xxhash64("band"), F.lit(tasks)).alias("task"), "band", "component", "low").groupBy(
+        F.pmod(F.xxhash64("band"), F.lit(tasks)).alias("task"), "band", "side", "component", "low").groupBy(
             "task").applyInArrow(meet, "a long, b long").distinct()
 
 

@@ -3,10 +3,11 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jamsight.llm.near_documents import near_duplicate_groups
+from jamsight.llm.near_documents import REGISTERS, meetings, near_duplicate_groups
 from jamsight.llm.repeated_passages import drop_repeated_passages
 
 SPACE = str.maketrans("\t\n\x0b\x0c\r", "     ")
@@ -109,6 +110,19 @@ def test_pairs_among_many_loosely_similar_documents(spark, monkeypatch):
     assert got.where("component_id != doc_id % 3000").count() == 0
 
 
+def test_every_pair_of_a_crowded_band_meets(spark, monkeypatch):
+    monkeypatch.setattr("jamsight.llm.near_documents.CROWD", 40)
+    # Made-up sketches in one band: each has one partner that differs in a seventh of the registers.
+    rng = np.random.default_rng(4)
+    first = rng.integers(0, 1 << 16, size=(300, REGISTERS)).astype(np.uint16)
+    second = np.where(rng.random(first.shape) < 1 / 7, first + np.uint16(257), first)
+    rows = [(i, 1, bytearray(s.tobytes()), 7) for i, s in enumerate(np.concatenate([first, second]))]
+    sketches = spark.createDataFrame(rows, "id long, times int, sketch binary, band long")
+    near = spark.createDataFrame([], "id long, component long")
+    got = meetings(sketches.select("id", "times", "band"), sketches.drop("band"), near, 80).collect()
+    assert sorted(tuple(sorted(r)) for r in got) == [(i, i + 300) for i in range(300)]
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b c"), (None, "a b c"), (4, "a b c"), (4, "a b c"), (9, None), (2, "a b c")]
     got = sorted(near_duplicate_groups(table(spark, rows)).select("doc_id", "component_id", "kept").collect(),
