@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ SLOTS = 1 << SLOT_BITS
 SLICE = 1 << 16
 #: Bytes of running text whose distinct runs are predicted together, and runs per step of the counters.
 BYTES_AT_ONCE, RUNS_AT_ONCE = 8 << 20, 1 << 15
+#: Bytes packed in one step, and slices of the tables that a task returns in one batch; both only bound memory.
+BYTES_PER_STEP, SLICES_AT_ONCE = 1 << 18, 16
 BLOCK_BYTES, BUCKET_BYTES = 12 << 20, 4 << 20
 #: Text that one training task reads at least, since each returns whole tables.
 TRAINING_BYTES = 64 << 20
@@ -56,20 +59,30 @@ def running_text(texts: list) -> tuple[bytes, np.ndarray]:
 
 
 def runs(data: np.ndarray, starts: np.ndarray):
-    """For each part of the text: every byte with those before it, packed into one number."""
-    longest = max(LENGTHS)
+    """For each part of the text: every byte with those before it, packed into one number.
+
+    No part is kept here once it is handed on.
+    """
     for first in range(0, len(data), BYTES_AT_ONCE):
-        before = min(first, longest)
-        part = data[first - before:first + BYTES_AT_ONCE].astype(np.uint64)
+        yield pa.array(packed_runs(data, starts, first, min(first + BYTES_AT_ONCE, len(data))))
+
+
+def packed_runs(data: np.ndarray, starts: np.ndarray, begin: int, end: int) -> np.ndarray:
+    """Runs that end at the bytes from ``begin`` to ``end``."""
+    longest, out = max(LENGTHS), np.empty(end - begin, np.uint64)
+    for first in range(begin, end, BYTES_PER_STEP):
+        before, last = min(first, longest), min(first + BYTES_PER_STEP, end)
+        part = data[first - before:last].astype(np.uint64)
         packed = part.copy()
         for k in range(1, longest + 1):
             packed[k:] |= part[:-k] << np.uint64(8 * k)
         # Nothing before a text's start counts.
-        low, high = np.searchsorted(starts, [first - before - longest, first + BYTES_AT_ONCE])
+        low, high = np.searchsorted(starts, [first - before - longest, last])
         for k in range(longest):
             at = starts[low:high] + k - first + before
             packed[at[(at >= 0) & (at < len(packed))]] &= np.uint64((1 << 8 * (k + 1)) - 1)
-        yield pa.array(packed[before:])
+        out[first - begin:last - begin] = packed[before:]
+    return out
 
 
 def bit_slots(packed: np.ndarray):
@@ -90,17 +103,16 @@ def mixture(odds: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np
 
 
 class ByteMixer:
-    """Frozen counters and gate weights that give each byte's probability."""
+    """Log-odds of frozen counters, and gate weights, that give each byte's probability."""
 
     def __init__(self, counts: np.ndarray, weights: np.ndarray):
-        self.counts, self.weights = np.ascontiguousarray(counts, dtype=np.float32), weights
-        self.odds = np.log(self.counts[..., 1] + np.float32(PRIOR)) - np.log(self.counts[..., 0] + np.float32(PRIOR))
+        counts, self.weights = np.asarray(counts, dtype=np.float32), weights
+        self.odds = np.log(counts[..., 1] + np.float32(PRIOR)) - np.log(counts[..., 0] + np.float32(PRIOR))
 
     def byte_scores(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Natural logarithm of each byte's probability in texts that start at ``starts``."""
-        out = [np.empty(0, np.float32)]
-        for part in runs(data, starts):
-            part = part.dictionary_encode()
+        out, done = np.empty(len(data), np.float32), 0
+        for part in map(pc.dictionary_encode, runs(data, starts)):
             distinct = part.dictionary.to_numpy()
             score = np.zeros(len(distinct), np.float32)
             for first in range(0, len(distinct), RUNS_AT_ONCE):
@@ -108,8 +120,12 @@ class ByteMixer:
                 for slots, bits in bit_slots(distinct[here]):
                     mixed, _ = mixture([self.odds[k].take(s) for k, s in enumerate(slots)], self.weights)
                     score[here] -= np.log(1 + np.exp(np.where(bits, -mixed, mixed)))
-            out.append(score.take(part.indices.to_numpy()))
-        return np.concatenate(out)
+            for first in range(0, len(part), BYTES_PER_STEP):
+                places = part.indices[first:first + BYTES_PER_STEP].to_numpy()
+                out[done:done + len(places)] = score.take(places)
+                done += len(places)
+            del part, distinct, places
+        return out
 
     def log_probabilities(self, texts: list[bytes]) -> np.ndarray:
         """Natural logarithm of each text's probability; a space is added to each."""
@@ -118,25 +134,31 @@ class ByteMixer:
         scores = self.byte_scores(np.frombuffer(b" ".join(texts) + b" ", np.uint8), starts)
         return np.add.reduceat(scores, starts, dtype=np.float64)
 
-    def refine(self, data: np.ndarray, starts: np.ndarray) -> None:
-        """Gradient steps over texts of the training set; each run of bytes is predicted from all others' counts."""
-        pairs = self.counts.view(np.float64)[..., 0]
-        for part in runs(data, starts):
-            found = part.value_counts()
-            distinct, often = found.field(0).to_numpy(), found.field(1).to_numpy().astype(np.float32)
-            for first in range(0, len(distinct), RUNS_AT_ONCE):
-                n = often[first:first + RUNS_AT_ONCE]
-                for slots, bits in bit_slots(distinct[first:first + RUNS_AT_ONCE]):
-                    one, odds = bits.astype(np.float32), []
-                    for k, s in enumerate(slots):
-                        pair = pairs[k].take(s).view(np.float32)
-                        odds.append(np.log(np.maximum(pair[1::2] - one, 0) + np.float32(PRIOR))
-                                    - np.log(np.maximum(pair[::2] - 1 + one, 0) + np.float32(PRIOR)))
-                    mixed, gate = mixture(odds, self.weights)
-                    miss = n * (one - 1 / (1 + np.exp(-mixed)))
-                    size = np.maximum(np.bincount(gate, n, ORDERS + 1), 1)
-                    for k, o in enumerate(odds):
-                        self.weights[:, k] += RATE * np.bincount(gate, miss * o, ORDERS + 1) / size
+
+def counted_runs(data: np.ndarray, starts: np.ndarray):
+    """For each part of the text, in steps: distinct runs and how often each occurs."""
+    for found in map(pc.value_counts, runs(data, starts)):
+        distinct, often = found.field(0).to_numpy(), found.field(1).to_numpy().astype(np.float32)
+        for first in range(0, len(distinct), RUNS_AT_ONCE):
+            yield distinct[first:first + RUNS_AT_ONCE], often[first:first + RUNS_AT_ONCE]
+        del found, distinct, often
+
+
+def refine_weights(counts: np.ndarray, weights: np.ndarray, data: np.ndarray, starts: np.ndarray) -> None:
+    """Gradient steps over texts of the training set; each run of bytes is predicted from all others' counts."""
+    pairs = counts.view(np.float64)[..., 0]
+    for distinct, n in counted_runs(data, starts):
+        for slots, bits in bit_slots(distinct):
+            one, odds = bits.astype(np.float32), []
+            for k, s in enumerate(slots):
+                pair = pairs[k].take(s).view(np.float32)
+                odds.append(np.log(np.maximum(pair[1::2] - one, 0) + np.float32(PRIOR))
+                            - np.log(np.maximum(pair[::2] - 1 + one, 0) + np.float32(PRIOR)))
+            mixed, gate = mixture(odds, weights)
+            miss = n * (one - 1 / (1 + np.exp(-mixed)))
+            size = np.maximum(np.bincount(gate, n, ORDERS + 1), 1)
+            for k, o in enumerate(odds):
+                weights[:, k] += RATE * np.bincount(gate, miss * o, ORDERS + 1) / size
 
 
 def train_mixer(texts: DataFrame) -> ByteMixer:
@@ -149,18 +171,17 @@ def train_mixer(texts: DataFrame) -> ByteMixer:
     def tally(batches):
         counts = np.zeros((ORDERS, SLOTS * 2), dtype=np.float32)
         for data, starts in read(batches):
-            for part in runs(data, starts):
-                found = part.value_counts()
-                distinct, often = found.field(0).to_numpy(), found.field(1).to_numpy().astype(np.float32)
-                for first in range(0, len(distinct), RUNS_AT_ONCE):
-                    for slots, bits in bit_slots(distinct[first:first + RUNS_AT_ONCE]):
-                        for k, s in enumerate(slots):
-                            np.add.at(counts[k], s * 2 + bits, often[first:first + RUNS_AT_ONCE])
+            for distinct, often in counted_runs(data, starts):
+                for slots, bits in bit_slots(distinct):
+                    for k, s in enumerate(slots):
+                        np.add.at(counts[k], s * 2 + bits, often)
         parts = counts.reshape(-1, SLICE)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())],
-            ["part", "counts"])
-        del counts, parts
+        for first in range(0, len(parts), SLICES_AT_ONCE):
+            some = parts[first:first + SLICES_AT_ONCE]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(first, first + len(some), dtype=np.int32)),
+                 pa.array([p.tobytes() for p in some], pa.binary())], ["part", "counts"])
+        del counts, parts, some
         release_memory()
 
     def total(table: pa.Table) -> pa.Table:
@@ -178,13 +199,11 @@ def train_mixer(texts: DataFrame) -> ByteMixer:
     shared = texts.sparkSession.sparkContext.broadcast((counts, weights))
 
     def refine(batches):
-        mixer, n = ByteMixer(*shared.value), 0
-        mixer.weights = mixer.weights.copy()
+        counts, weights, n = shared.value[0], shared.value[1].copy(), 0
         for data, starts in read(batches):
-            mixer.refine(data, starts)
+            refine_weights(counts, weights, data, starts)
             n += len(data)
-        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([mixer.weights.ravel().tolist()])], ["n", "weights"])
-        del mixer
+        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([weights.ravel().tolist()])], ["n", "weights"])
         release_memory()
 
     each = [F.sum(F.col("weights")[i] * F.col("n")) / F.sum("n") for i in range((ORDERS + 1) * ORDERS)]
@@ -260,10 +279,11 @@ def score_texts(docs: DataFrame, training: Column, group: str | None = None) ->
     cores = docs.sparkSession.sparkContext.defaultParallelism
     mixer = train_mixer(rows.where("kind is not null").select("text").coalesce(
         max(cores, int(size // TRAINING_BYTES))))
-    shared = docs.sparkSession.sparkContext.broadcast((mixer.counts, mixer.weights))
+    shared = docs.sparkSession.sparkContext.broadcast(mixer)
 
     def gather(table: pa.Table) -> pa.Table:
         """Distinct words of a block by bucket, with their counts in each class."""
+        release_memory()
         data, starts = running_text(table.column("text").to_pylist())
         places, words, cuts = distinct_words(data, buckets)
         first = word_texts(data, starts)[1]
@@ -277,6 +297,7 @@ def score_texts(docs: DataFrame, training: Column, group: str | None = None) ->
 
     def gather_bucket(table: pa.Table) -> pa.Table:
         """For each block, the whole corpus's counts of the words that it sent; and sums over the bucket."""
+        release_memory()
         packed = table.column("words").to_pylist()
         found = as_words(b"".join(packed)).dictionary_encode()
         places = np.split(found.indices.to_numpy(), np.cumsum([p.count(b" ") for p in packed])[:-1])
@@ -301,11 +322,13 @@ def score_texts(docs: DataFrame, training: Column, group: str | None = None) ->
         start = np.log(share / max(trained, 1)) if trained else np.log(np.full(classes, 1 / classes))
 
     def total(table: pa.Table, found: pa.Table) -> pa.Table:
+        release_memory()
         data, starts = running_text(table.column("text").to_pylist())
-        places, _, _ = distinct_words(data, buckets)
+        rare = shared.value.byte_scores(np.frombuffer(data, np.uint8), starts)
         at, first = word_texts(data, starts)
-        rare = np.exp(np.add.reduceat(ByteMixer(*shared.value).byte_scores(np.frombuffer(data, np.uint8), starts), at,
-                                      dtype=np.float64))
+        rare = np.exp(np.add.reduceat(rare, at, dtype=np.float64))
+        del at
+        places, _, _ = distinct_words(data, buckets)
         counts = np.concatenate([np.frombuffer(c, dtype=np.int64).reshape(classes, -1)
                                  for c in found.sort_by("bucket").column("counts").to_pylist()], axis=1)
         every = counts.sum(axis=0)

@@ -75,3 +75,34 @@ def test_scores_of_bytes_match_a_plain_loop():
                 score -= math.log1p(math.exp(-x if bit[0] else x))
             want.append(score)
     assert mixer.byte_scores(np.frombuffer(data, np.uint8), starts) == pytest.approx(want, abs=1e-4)
+
+
+def test_scoring_holds_few_bytes_per_byte_of_text():
+    import tracemalloc
+
+    import numpy as np
+
+    from jamsight.llm.language_model import running_text
+
+    mixer = ByteMixer(np.ones((ORDERS, SLOTS, 2), "f4"), np.full((ORDERS + 1, ORDERS), 0.2))
+    data, starts = running_text([b"made up words " * 10_000] * 30)
+    data = np.frombuffer(data, np.uint8)
+    tracemalloc.start()
+    try:
+        assert len(mixer.byte_scores(data, starts)) == len(data)
+        assert tracemalloc.get_traced_memory()[1] < 16 * len(data)
+    finally:
+        tracemalloc.stop()
+
+
+def test_runs_do_not_depend_on_the_steps_that_pack_them(monkeypatch):
+    import numpy as np
+
+    from jamsight.llm.language_model import running_text, runs
+
+    data, starts = running_text([b"one two", None, b"a", b"three four five", b""] * 5)
+    data = np.frombuffer(data, np.uint8)
+    whole = np.concatenate([part.to_numpy() for part in runs(data, starts)])
+    for step in (1, 4, 7):
+        monkeypatch.setattr("jamsight.llm.language_model.BYTES_PER_STEP", step)
+        assert np.array_equal(np.concatenate([part.to_numpy() for part in runs(data, starts)]), whole)
